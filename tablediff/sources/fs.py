@@ -24,6 +24,11 @@ def exists(spark: SparkSession, p: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_file(spark: SparkSession, p: str) -> bool:
+    fs, path = _path(spark, p)
+    return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isFile())
+
+
 def mkdirs(spark: SparkSession, p: str) -> None:
     fs, path = _path(spark, p)
     fs.mkdirs(path)
