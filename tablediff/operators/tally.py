@@ -84,12 +84,16 @@ class Comparison:
                 df = df.withColumnRenamed(f"_r{c.position}", f"_r{own}{c.position}")
         return df
 
+    def key_types(self) -> dict:
+        """The Spark type of every key column (maps become sorted entry lists)."""
+        schema = self._keyed("A").schema
+        return {f.name: f.dataType for f in schema.fields}
+
     def _fp_expr(self) -> Column:
         from pyspark.sql import types as T
 
-        cols = [(F.col("_w"), T.IntegerType())] + [
-            (F.col(c.key), c.key_type if not c.as_text else T.StringType()) for c in self.layout.columns
-        ]
+        types = self.key_types()
+        cols = [(F.col("_w"), T.IntegerType())] + [(F.col(c.key), types[c.key]) for c in self.layout.columns]
         return fingerprint(cols)
 
     @property
@@ -227,6 +231,33 @@ class Comparison:
         spread = self.layout.keys[:8]
         return expand_copies(t, "_s", spread).select(*self._side_columns("A", union=True))
 
+    def unshared_value_rows(self) -> DataFrame:
+        """A's rows (copies kept) none of whose cells occurs in the same column of a common row.
+
+        Stricter than removing the common rows: a row sharing only one cell with any common
+        row is dropped. Each distinct row is unpivoted into (position, cell text) pairs; one
+        semi join against the pairs of the common rows finds every row with a shared cell.
+        """
+        if self.strategy != "values":
+            raise ValueError("unshared value rows need the values strategy")
+        from tablediff.functions.cells import cell_token
+
+        t = self.tally().where(F.col("_ca") > 0).withColumn("_fp", self._fp_expr())
+
+        types = self.key_types()
+
+        def cells(df: DataFrame) -> DataFrame:
+            pairs = F.array(*[
+                F.struct(F.lit(c.position).alias("_pos"), cell_token(F.col(c.key), types[c.key]).alias("_cell"))
+                for c in self.layout.columns
+            ])
+            return df.select("_fp", F.inline(pairs))
+
+        common = cells(t.where(F.col("_cb") > 0)).select("_pos", "_cell").distinct()
+        shared = cells(t).join(common, ["_pos", "_cell"], "left_semi").select("_fp")
+        kept = t.join(shared, "_fp", "left_anti")
+        return expand_copies(kept, "_ca", ["_fp"]).select(*self._side_columns("A", union=True))
+
     def copies(self) -> DataFrame:
         """Every distinct row with its copy counts ``copies_a`` and ``copies_b``."""
         if self.strategy != "values":

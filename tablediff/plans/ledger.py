@@ -89,6 +89,22 @@ SELECT * EXCLUDE (run_id, loaded_at) FROM ledger_migrated
 """
 
 
+def unshared_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy rows none of whose cells appears in the same column of any row both runs hold."""
+    return ledger_comparison(spark, tables_dir).unshared_value_rows()
+
+
+_LEDGER_COLUMNS = ["posting_id", "account_no", "branch_code", "booked_at", "value_date", "amount",
+                   "currency", "fx_rate", "memo", "tags", "counterparty"]
+
+UNSHARED_VALUE_ROWS_SQL = """
+WITH a AS (SELECT * EXCLUDE (run_id, loaded_at) FROM ledger_legacy),
+     b AS (SELECT * EXCLUDE (run_id, loaded_at) FROM ledger_migrated),
+     common AS (SELECT DISTINCT * FROM (SELECT * FROM a INTERSECT ALL SELECT * FROM b))
+SELECT * FROM a WHERE """ + "\n  AND ".join(
+    f"NOT EXISTS (SELECT 1 FROM common c WHERE c.{c} IS NOT DISTINCT FROM a.{c})" for c in _LEDGER_COLUMNS) + "\n"
+
+
 # ----- counts ---------------------------------------------------------------------------
 
 def _per_side(counts: DataFrame, pairs) -> DataFrame:
