@@ -34,10 +34,11 @@ def change_report_of(comparison: Comparison, rounds=matching.DEFAULT_ROUNDS) ->
     Columns: direction, left_*, right_*, both fingerprints, distance, changed_columns,
     change_count and diffs (per changed column its name and both values as text).
     """
-    a, b = surplus_row_set(comparison, "A"), surplus_row_set(comparison, "B")
+    a = matching.checkpointed(surplus_row_set(comparison, "A"))
+    b = matching.checkpointed(surplus_row_set(comparison, "B"))
     parts = []
     for direction, left, right in (("A_to_B", a, b), ("B_to_A", b, a)):
-        p = matching.nearest(left, right, rounds)
+        p = matching.nearest(left, right, rounds, materialize=False)
         changed = matching.changed_columns_column(left.names, left.types)
         parts.append(p.select(
             F.lit(direction).alias("direction"),

@@ -9,7 +9,8 @@ every left row gets a partner as long as the right side is not empty.
 Finding the nearest row without comparing every pair uses multi-index hashing (Norouzi,
 Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012):
 split the columns into ``d + 1`` groups; two rows within distance ``d`` agree on at least one
-whole group. One equi-join per group therefore finds *every* pair within ``d``, and a left row
+whole group. One equi-join on (group, group digest) therefore finds *every* pair within ``d``,
+and a left row
 whose best candidate is within ``d`` is final, ties included. Rows left over go to the next
 round with a larger ``d``. The last round joins on single columns, which finds every pair
 sharing any cell; a left row sharing no cell with any right row is at the full distance from
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablediff.functions.cells import comparable, display_text
+from tablediff.functions.cells import cell_token, comparable, display_text
 from tablediff.operators.columns import quoted
 
 # Distances tried before the final single-column round.
@@ -90,28 +91,37 @@ def column_groups(names: list[str], k: int) -> list[list[str]]:
     return [[names[i] for i in range(len(names)) if i % k == g] for g in range(k)]
 
 
-def _join_on(left: DataFrame, right: DataFrame, group, types_by_name) -> DataFrame:
-    cond = reduce(lambda x, y: x & y, [cell_equal(n, types_by_name[n]) for n in group])
-    return left.join(right, cond, "inner")
+def _group_digests(rows: RowSet, groups, id_name: str) -> DataFrame:
+    """One row per row and column group: the group's index and a digest of its cells."""
+    types = dict(zip(rows.names, rows.types))
+    entries = F.array(*[
+        F.struct(F.lit(g).alias("_g"),
+                 F.sha2(F.concat(*[cell_token(quoted(n), types[n]) for n in group]), 256).alias("_h"))
+        for g, group in enumerate(groups)
+    ])
+    return rows.df.select(F.col("_id").alias(id_name), F.inline(entries))
 
 
 def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
-    """Every pair within distance ``d`` (and some further apart), with its distance.
+    """Every pair within distance ``d`` (and some further apart), each once, with its distance.
 
-    One null-safe equi-join per column group; a pair agreeing on several groups appears
-    once per group.
+    Rows are split into ``d + 1`` column groups and every (row, group) gets a digest of the
+    group's canonical cell text; one equi-join on (group, digest) finds all pairs agreeing
+    on a whole group. Equal groups always have equal digests, so no pair within ``d`` is
+    missed; a digest collision could only add a candidate, whose distance is then computed
+    from the cells themselves.
     """
-    types_by_name = dict(zip(left.names, left.types))
-    l, r = _side(left, "left"), _side(right, "right")
-    parts = [_join_on(l, r, g, types_by_name) for g in column_groups(left.names, d + 1)]
-    pairs = reduce(lambda x, y: x.unionByName(y), parts)
+    groups = column_groups(left.names, d + 1)
+    ids = (_group_digests(left, groups, "_lid")
+           .join(_group_digests(right, groups, "_rid"), ["_g", "_h"])
+           .select("_lid", "_rid").distinct())
+    pairs = ids.join(_side(left, "left"), "_lid").join(_side(right, "right"), "_rid")
     return pairs.withColumn("distance", distance_column(left.names, left.types))
 
 
 def bounded_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
     """All pairs within distance ``d``, each once."""
-    pairs = candidate_pairs(left, right, d).where(F.col("distance") <= d)
-    return pairs.dropDuplicates(["_lid", "_rid"])
+    return candidate_pairs(left, right, d).where(F.col("distance") <= d)
 
 
 def _best(pairs: DataFrame, right_names) -> DataFrame:
@@ -121,19 +131,25 @@ def _best(pairs: DataFrame, right_names) -> DataFrame:
     return pairs.groupBy("_lid").agg(best).select("_lid", "_best.*")
 
 
-def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS) -> DataFrame:
+def checkpointed(rows: RowSet) -> RowSet:
+    """The row set written to the checkpoint folder, so later plans start from it."""
+    return RowSet(rows.df.checkpoint(), rows.names, rows.types)
+
+
+def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, materialize: bool = True) -> DataFrame:
     """The nearest right row of every left row.
 
     Returns ``left_*`` and ``right_*`` cells, ``_lid``, ``_rid`` and ``distance``. An empty
-    right side gives no rows.
+    right side gives no rows. Pass ``materialize=False`` for row sets already checkpointed.
     """
     n = len(left.names)
     ds = sorted({min(d, n - 1) for d in rounds if d >= 0} | {max(n - 1, 0)})
-    # Each round reads the previous round's leftovers; writing the row sets and every
-    # round's results to the checkpoint folder keeps the plans short and lets a lost
-    # executor's work be redone from there instead of from the inputs.
-    left = RowSet(left.df.checkpoint(), left.names, left.types)
-    right = RowSet(right.df.checkpoint(), right.names, right.types)
+    # Each round reads the previous round's leftovers. Writing the row sets and every
+    # round's matches to the checkpoint folder keeps each plan short (the leftovers are the
+    # row set minus the checkpointed matches) and lets a lost executor's work be redone from
+    # there instead of from the inputs.
+    if materialize:
+        left, right = checkpointed(left), checkpointed(right)
     l_all = _side(left, "left")
     remaining = left
     found = []
@@ -143,7 +159,7 @@ def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS) -> DataFrame:
         final = best.where(F.col("distance") <= d).checkpoint()
         found.append(final)
         rest = remaining.df.join(final.select(F.col("_lid").alias("_id")), "_id", "left_anti")
-        remaining = RowSet(rest.checkpoint(), left.names, left.types)
+        remaining = RowSet(rest, left.names, left.types)
     # Left rows sharing no cell with any right row: all right rows are at distance n.
     r = _side(right, "right")
     smallest = r.select(F.min(F.struct(*[_rc(n).alias(f"right_{n}") for n in right.names], F.col("_rid"))))
