@@ -119,8 +119,15 @@ def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
     return pairs.withColumn("distance", distance_column(left.names, left.types))
 
 
-def bounded_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
+def checkpointed(rows: RowSet) -> RowSet:
+    """The row set written to the checkpoint folder, so later plans start from it."""
+    return RowSet(rows.df.checkpoint(), rows.names, rows.types)
+
+
+def bounded_pairs(left: RowSet, right: RowSet, d: int, materialize: bool = True) -> DataFrame:
     """All pairs within distance ``d``, each once."""
+    if materialize:
+        left, right = checkpointed(left), checkpointed(right)
     return candidate_pairs(left, right, d).where(F.col("distance") <= d)
 
 
@@ -131,11 +138,6 @@ def _best(pairs: DataFrame, right_names) -> DataFrame:
     return pairs.groupBy("_lid").agg(best).select("_lid", "_best.*")
 
 
-def checkpointed(rows: RowSet) -> RowSet:
-    """The row set written to the checkpoint folder, so later plans start from it."""
-    return RowSet(rows.df.checkpoint(), rows.names, rows.types)
-
-
 def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, materialize: bool = True) -> DataFrame:
     """The nearest right row of every left row.
 

@@ -77,6 +77,12 @@ def fingerprint_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_comparison(spark, tables_dir, strategy="fingerprint").fingerprint_surplus()
 
 
+def fingerprint_diff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The surplus rows computed the wide-row way: a tally of SHA-256 row digests, then a
+    semi join fetching only the surplus rows from the inputs. Equals :func:`diff_rows`."""
+    return ledger_comparison(spark, tables_dir, strategy="fingerprint").diff_rows()
+
+
 def common_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows both runs hold, as many copies as both have."""
     return ledger_comparison(spark, tables_dir).common_rows()
