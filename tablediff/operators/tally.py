@@ -201,17 +201,46 @@ class Comparison:
         spread = [c for c in d.columns if c.startswith("_k") or c == "_fp"][:8]
         return expand_copies(d, "_s", spread).select(*self._side_columns(side, union))
 
+    def _both_sides(self) -> DataFrame:
+        """Tally rows with any surplus, tagged with the side holding it and its size ``_s``.
+
+        A distinct row has surplus on at most one side, so one pass over the tally serves
+        both directions and the tally is computed once.
+        """
+        t = self.tally().where(F.col("_ca") != F.col("_cb"))
+        return (t.withColumn("_side", F.when(F.col("_ca") > F.col("_cb"), F.lit("A")).otherwise(F.lit("B")))
+                .withColumn("_s", F.abs(F.col("_ca") - F.col("_cb"))))
+
+    def _union_columns(self) -> list[Column]:
+        """Cells of a tally row in the shared schema, taken from the side that has the surplus."""
+        out = []
+        for c in self.layout.columns:
+            if c.carry and not c.as_text:
+                own = F.when(F.col("_side") == "A", F.col(f"_ra{c.position}")).otherwise(F.col(f"_rb{c.position}"))
+                out.append(own.alias(c.name))
+            else:
+                out.append(F.col(c.key).alias(c.name))
+        return out
+
     def diff_rows(self) -> DataFrame:
         """Both sides' surplus rows in one table, tagged ``side`` 'A' or 'B'."""
-        parts = [self.surplus_rows(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES]
-        return parts[0].unionByName(parts[1])
+        if self.strategy != "values":
+            parts = [self.surplus_rows(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES]
+            return parts[0].unionByName(parts[1])
+        d = self._both_sides()
+        spread = ["_side"] + self.layout.keys[:8]
+        return expand_copies(d, "_s", spread).select(F.col("_side").alias("side"), *self._union_columns())
 
     def distinct_diff_rows(self) -> DataFrame:
         """One row per side and distinct surplus row, with its ``surplus``."""
-        parts = [
-            self.distinct_surplus(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES
-        ]
-        return parts[0].unionByName(parts[1])
+        if self.strategy != "values":
+            parts = [
+                self.distinct_surplus(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES
+            ]
+            return parts[0].unionByName(parts[1])
+        d = self._both_sides()
+        return d.select(F.col("_side").alias("side"), *self._union_columns(),
+                        F.col("_s").cast("long").alias("surplus"))
 
     def fingerprint_surplus(self) -> DataFrame:
         """Surplus per row fingerprint in both directions, without fetching any row."""
