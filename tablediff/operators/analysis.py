@@ -28,17 +28,33 @@ def surplus_row_set(comparison: Comparison, side: str) -> RowSet:
                   names, types)
 
 
+def surplus_row_sets(comparison: Comparison) -> tuple[RowSet, RowSet]:
+    """Both sides' distinct surplus rows, written once to the checkpoint folder.
+
+    With the values strategy both sets come from one pass over the tally; the row sets
+    returned read the checkpoint, so matching never recomputes the comparison.
+    """
+    if comparison.strategy != "values":
+        return (matching.checkpointed(surplus_row_set(comparison, "A")),
+                matching.checkpointed(surplus_row_set(comparison, "B")))
+    names = comparison.layout.names
+    both = comparison._both_sides().select(
+        "_side", *comparison._union_columns(), comparison._fp_expr().alias("_id"))
+    both = matching.materialize(both)
+    types = [both.schema[n].dataType for n in names]
+    return tuple(RowSet(both.where(F.col("_side") == side).drop("_side"), names, types) for side in ("A", "B"))
+
+
 def change_report_of(comparison: Comparison, rounds=matching.DEFAULT_ROUNDS) -> DataFrame:
     """Both directions' change records of a comparison, one row per distinct surplus row.
 
     Columns: direction, left_*, right_*, both fingerprints, distance, changed_columns,
     change_count and diffs (per changed column its name and both values as text).
     """
-    a = matching.checkpointed(surplus_row_set(comparison, "A"))
-    b = matching.checkpointed(surplus_row_set(comparison, "B"))
+    a, b = surplus_row_sets(comparison)
     parts = []
     for direction, left, right in (("A_to_B", a, b), ("B_to_A", b, a)):
-        p = matching.nearest(left, right, rounds, materialize=False)
+        p = matching.nearest(left, right, rounds, checkpoint_inputs=False)
         changed = matching.changed_columns_column(left.names, left.types)
         parts.append(p.select(
             F.lit(direction).alias("direction"),

@@ -12,7 +12,7 @@ split the columns into ``d + 1`` groups; two rows within distance ``d`` agree on
 whole group. One equi-join on (group, group digest) therefore finds *every* pair within ``d``,
 and a left row
 whose best candidate is within ``d`` is final, ties included. Rows left over go to the next
-round with a larger ``d``. The last round joins on single columns, which finds every pair
+round. The last round joins on single columns, which finds every pair
 sharing any cell; a left row sharing no cell with any right row is at the full distance from
 all of them, so its partner is the smallest right row overall, found by one aggregation. The
 result is exact, and no round compares pairs that share nothing.
@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,10 @@ from pyspark.sql import types as T
 from tablediff.functions.cells import cell_token, comparable, display_text
 from tablediff.operators.columns import quoted
 
-# Distances tried before the final single-column round.
-DEFAULT_ROUNDS = (2, 5)
+# Distances tried before the final single-column round. Most changed rows differ in one or two
+# cells; rows without a partner that close usually share only low-cardinality cells with any
+# row, which an intermediate round would not narrow down.
+DEFAULT_ROUNDS = (2,)
 
 
 @dataclass
@@ -119,14 +122,27 @@ def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
     return pairs.withColumn("distance", distance_column(left.names, left.types))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, computed once.
+
+    A reliable checkpoint runs one job to compute the data and another to write it; caching
+    for the duration keeps the second job from computing it again.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
 def checkpointed(rows: RowSet) -> RowSet:
     """The row set written to the checkpoint folder, so later plans start from it."""
-    return RowSet(rows.df.checkpoint(), rows.names, rows.types)
+    return RowSet(materialize(rows.df), rows.names, rows.types)
 
 
-def bounded_pairs(left: RowSet, right: RowSet, d: int, materialize: bool = True) -> DataFrame:
+def bounded_pairs(left: RowSet, right: RowSet, d: int, checkpoint_inputs: bool = True) -> DataFrame:
     """All pairs within distance ``d``, each once."""
-    if materialize:
+    if checkpoint_inputs:
         left, right = checkpointed(left), checkpointed(right)
     return candidate_pairs(left, right, d).where(F.col("distance") <= d)
 
@@ -138,11 +154,11 @@ def _best(pairs: DataFrame, right_names) -> DataFrame:
     return pairs.groupBy("_lid").agg(best).select("_lid", "_best.*")
 
 
-def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, materialize: bool = True) -> DataFrame:
+def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, checkpoint_inputs: bool = True) -> DataFrame:
     """The nearest right row of every left row.
 
     Returns ``left_*`` and ``right_*`` cells, ``_lid``, ``_rid`` and ``distance``. An empty
-    right side gives no rows. Pass ``materialize=False`` for row sets already checkpointed.
+    right side gives no rows. Pass ``checkpoint_inputs=False`` for row sets already checkpointed.
     """
     n = len(left.names)
     ds = sorted({min(d, n - 1) for d in rounds if d >= 0} | {max(n - 1, 0)})
@@ -150,7 +166,7 @@ def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, materialize: boo
     # round's matches to the checkpoint folder keeps each plan short (the leftovers are the
     # row set minus the checkpointed matches) and lets a lost executor's work be redone from
     # there instead of from the inputs.
-    if materialize:
+    if checkpoint_inputs:
         left, right = checkpointed(left), checkpointed(right)
     l_all = _side(left, "left")
     remaining = left
@@ -158,7 +174,7 @@ def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, materialize: boo
     for d in ds:
         cand = candidate_pairs(remaining, right, d)
         best = _best(cand, right.names)
-        final = best.where(F.col("distance") <= d).checkpoint()
+        final = materialize(best.where(F.col("distance") <= d))
         found.append(final)
         rest = remaining.df.join(final.select(F.col("_lid").alias("_id")), "_id", "left_anti")
         remaining = RowSet(rest, left.names, left.types)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff.operators import matching
-from tablediff.operators.analysis import change_report_of, surplus_row_set
+from tablediff.operators.analysis import change_report_of, surplus_row_sets
 from tablediff.operators.columns import schema_report
 from tablediff.operators.tally import Comparison, compare
 from tablediff.sources.parquet import read_table
@@ -78,8 +78,8 @@ def account_changes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_changed_cells_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each shared column differs between legacy surplus rows and their nearest rows."""
     c = by_name(spark, tables_dir)
-    left, right = surplus_row_set(c, "A"), surplus_row_set(c, "B")
-    pairs = matching.nearest(left, right)
+    left, right = surplus_row_sets(c)
+    pairs = matching.nearest(left, right, checkpoint_inputs=False)
     cells = matching.cell_changes(pairs, left.names, left.types)
     return cells.groupBy("column_name").agg(F.count("*").alias("pairs"))
 

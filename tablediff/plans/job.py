@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tablediff.operators.tally import Comparison, compare
 from tablediff.operators.analysis import change_report_of
+from tablediff.operators.matching import materialize
 from tablediff.sources import fs, sinks
 from tablediff.sources.parquet import read_parquet
 
@@ -176,7 +177,7 @@ def run_comparison(
             [(status, int(counts_row["surplus_a"]), int(counts_row["surplus_b"]), threshold)],
             "status string, surplus_a bigint, surplus_b bigint, threshold int"), p))
         if status == "run":
-            report = change_report_of(comparison).checkpoint()
+            report = materialize(change_report_of(comparison))
             for direction, part in (("A_to_B", "A_to_B_changes.json"), ("B_to_A", "B_to_A_changes.json")):
                 stage(part, lambda p, d=direction: sinks.write_json(
                     sinks.change_records(report.where(F.col("direction") == d)), p))

@@ -73,8 +73,8 @@ def brute_force(left, right):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_nearest_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,rounds", [(1, (2,)), (2, (2,)), (3, ()), (4, (1, 2, 3))])
+def test_nearest_equals_brute_force(spark, seed, rounds):
     rnd = random.Random(seed)
     # small value ranges make ties, NULLs and repeated cells common
     vals = [None, 0, 1, 2]
@@ -91,7 +91,7 @@ def test_nearest_equals_brute_force(spark, seed):
         return matching.RowSet(df.withColumn("_id", F.to_json(F.struct(*names))), names,
                                [T.IntegerType()] * width)
 
-    got = matching.nearest(row_set(left), row_set(right)).collect()
+    got = matching.nearest(row_set(left), row_set(right), rounds).collect()
     expected = brute_force(left, right)
     assert len(got) == len(left)
     for r in got:
