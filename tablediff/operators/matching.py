@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tablediff.functions.cells import cell_token, comparable, display_text
 from tablediff.operators.columns import quoted
+from tablediff.sources.fs import checkpoint_folder
 
 # Distances tried before the final single-column round. Most changed rows differ in one or two
 # cells; rows without a partner that close usually share only low-cardinality cells with any
@@ -128,6 +129,7 @@ def materialize(df: DataFrame) -> DataFrame:
     A reliable checkpoint runs one job to compute the data and another to write it; caching
     for the duration keeps the second job from computing it again.
     """
+    checkpoint_folder(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint()

@@ -176,11 +176,11 @@ class Comparison:
             return t.where(s > 0).withColumn("_s", s)
         surplus = t.where(s > 0).select("_fp", s.alias("_s"))
         rows = self._keyed(side).withColumn("_fp", self._fp_expr())
-        # A distinct row may be stored many times: keep one copy per fingerprint.
-        firsts = [F.first(c).alias(c) for c in rows.columns if c != "_fp"]
-        one = rows.join(surplus.select("_fp"), "_fp", "left_semi").groupBy("_fp").agg(*firsts)
+        # Only rows whose digest has a surplus are fetched (AQE broadcasts the digests when
+        # they turn out small); copies of one row then collapse to one, in each task first.
+        firsts = [F.first(c).alias(c) for c in rows.columns if c != "_fp"] + [F.first("_s").alias("_s")]
+        one = rows.join(surplus, "_fp").groupBy("_fp").agg(*firsts)
         own = "a" if side == "A" else "b"
-        one = one.join(surplus, "_fp")
         for c in self.layout.columns:
             if c.carry and f"_r{own}{c.position}" not in one.columns:
                 one = one.withColumn(f"_r{own}{c.position}", F.lit(None))

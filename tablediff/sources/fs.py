@@ -6,11 +6,14 @@ its own file system (local, HDFS, object stores) exactly as Spark's readers and
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _path(spark: SparkSession, p: str):
     jvm = spark.sparkContext._jvm
@@ -77,16 +80,37 @@ def join(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [r.strip("/") for r in rest])
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one run's outputs under the session's checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, where jobs keep state that must outlive executors.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location the cluster
-    names for job state, so outputs written here survive the loss of any executor.
+    It is read from ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``. A
+    session running in local mode without one gets a new folder on the local disk, which
+    every executor of a local session shares; on a cluster the setting is required, since
+    only a shared file system survives the loss of a machine.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="tablediff-checkpoints-")
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", configured)
+    if not configured:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    base = os.path.dirname(base.rstrip("/")) if spark.sparkContext.getCheckpointDir() else base
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one run's outputs next to the session's checkpoint folder.
+
+    The checkpoint folder is the shared location the cluster names for job state, so outputs
+    written here survive the loss of any executor.
+    """
+    base = os.path.dirname(checkpoint_folder(spark).rstrip("/"))
     folder = join(base, "tablediff-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
     mkdirs(spark, folder)
     return folder
