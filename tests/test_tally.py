@@ -100,6 +100,15 @@ def test_rows_that_differ(spark, a, b, schema):
         assert counts(diff(spark, a, b, schema=schema, strategy=strategy))["same"] == 0
 
 
+def test_timestamps_one_microsecond_apart_differ(spark):
+    def ts(text):
+        return spark.createDataFrame([(text,)], "v string").select(F.col("v").cast("timestamp_ntz").alias("v"))
+
+    m = compare(ts("2026-01-01 10:00:00.000001"), ts("2026-01-01 10:00:00")).counts().first()
+    assert m.same == 0 and m.surplus_a == 1
+    assert compare(ts("2026-01-01 10:00:00.5"), ts("2026-01-01 10:00:00.500000")).counts().first().same == 1
+
+
 @pytest.mark.parametrize("a,b,schema", [
     ([(float("nan"),)], [(float("nan"),)], "v double"),
     ([(-0.0,)], [(0.0,)], "v double"),
