@@ -349,6 +349,44 @@ def percent_of(part: Column, whole: Column) -> Column:
     return ((scaled - scaled % w) / w / F.lit(100.0)).cast("double")
 
 
+def counts_under_exclusions(a: DataFrame, b: DataFrame, lists) -> DataFrame:
+    """Whole-table counts of A against B for several exclusion lists, in one pass.
+
+    Dropping a column from both sides is the same as setting it to NULL on both, so every row
+    is unpivoted into one variant per list with that list's columns set to NULL, and a single
+    tally grouped on (list, cells) serves all lists: one scan of each input instead of one
+    per list. Returns ``list_index`` and the columns of :meth:`Comparison.counts` except the
+    column counts.
+    """
+    base = compare(a, b)
+    layout = base.layout
+    by_name = {c.name: c for c in layout.columns}
+
+    def variants(side: str, one: int, two: int) -> DataFrame:
+        k = keyed(a if side == "A" else b, layout, side)
+        structs = []
+        for i, names in enumerate(lists):
+            drop = {by_name[n].key for n in names if n in by_name}
+            cells = [(F.lit(None).cast(k.schema[key].dataType) if key in drop else F.col(key)).alias(key)
+                     for key in layout.keys]
+            structs.append(F.struct(F.lit(i).alias("list_index"), F.col("_w").alias("_w"), *cells))
+        return k.select(F.inline(F.array(*structs)), F.lit(one).alias("_ca"), F.lit(two).alias("_cb"))
+
+    t = (variants("A", 1, 0).unionByName(variants("B", 0, 1))
+         .groupBy("list_index", "_w", *layout.keys).agg(F.sum("_ca").alias("_ca"), F.sum("_cb").alias("_cb")))
+    zero = F.lit(0).cast("long")
+    per = t.groupBy("list_index").agg(
+        F.coalesce(F.sum("_ca"), zero).cast("long").alias("rows_a"),
+        F.coalesce(F.sum("_cb"), zero).cast("long").alias("rows_b"),
+        F.count_if(F.col("_ca") > 0).alias("distinct_a"),
+        F.count_if(F.col("_cb") > 0).alias("distinct_b"),
+        F.sum(F.greatest(F.col("_ca") - F.col("_cb"), F.lit(0))).cast("long").alias("surplus_a"),
+        F.sum(F.greatest(F.col("_cb") - F.col("_ca"), F.lit(0))).cast("long").alias("surplus_b"),
+        F.sum(F.least("_ca", "_cb")).cast("long").alias("same"),
+    )
+    return per.withColumn("same_percent", percent_of(F.col("same"), F.col("rows_a")))
+
+
 def compare(
     a: DataFrame,
     b: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff.operators import noise
-from tablediff.operators.tally import Comparison, compare, percent_of
+from tablediff.operators.tally import Comparison, compare, counts_under_exclusions
 from tablediff.plans.ledger import LEGACY, MIGRATED, RERUN, RUN_COLUMNS
 from tablediff.plans.ledger_analysis import LEDGER_COLUMNS
 from tablediff.sources.parquet import read_table
@@ -95,17 +95,13 @@ EXCLUSION_LISTS = ["", "run_id", "run_id, loaded_at"]
 
 
 def exclusion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Match rate of legacy against migrated under several exclusion lists."""
+    """Match rate of legacy against migrated under several exclusion lists, in one pass."""
     a, _, b = _runs(spark, tables_dir)
-    parts = []
-    for written in EXCLUSION_LISTS:
-        names = [n.strip() for n in written.split(",") if n.strip()]
-        c = compare(a, b, exclude=names).counts()
-        parts.append(c.select(F.lit(written).alias("excluded"), F.col("same").alias("same_count"), "same_percent"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lists = [[n.strip() for n in written.split(",") if n.strip()] for written in EXCLUSION_LISTS]
+    per = counts_under_exclusions(a, b, lists)
+    labels = F.array(*[F.lit(w) for w in EXCLUSION_LISTS])
+    return per.select(F.element_at(labels, F.col("list_index") + 1).alias("excluded"),
+                      F.col("same").alias("same_count"), "same_percent")
 
 
 def continuous_run_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,3 +214,17 @@ def test_copies_of_rows(spark):
     c = diff(spark, [(1, "x")] * 2, [(1, "x")] * 3 + [(2, "y")])
     got = rows_of(c.copies().where(F.col("copies_a") != F.col("copies_b")))
     assert got == [(1, "x", 2, 3), (2, "y", 0, 1)]
+
+
+def test_counts_under_exclusions_equal_separate_comparisons(spark):
+    from tablediff.operators.tally import counts_under_exclusions
+
+    schema = "id int, v string, run string"
+    a = spark.createDataFrame([(1, "x", "r1"), (2, "y", "r1"), (2, "y", "r1"), (3, None, "r1")], schema)
+    b = spark.createDataFrame([(1, "x", "r2"), (2, "z", "r2"), (3, None, "r2")], schema)
+    lists = [[], ["run"], ["run", "v"], ["missing"]]
+    got = {r.list_index: r.asDict() for r in counts_under_exclusions(a, b, lists).collect()}
+    for i, names in enumerate(lists):
+        exp = compare(a, b, exclude=names).counts().first().asDict()
+        for k in ("rows_a", "rows_b", "distinct_a", "distinct_b", "surplus_a", "surplus_b", "same", "same_percent"):
+            assert got[i][k] == exp[k], (names, k)
