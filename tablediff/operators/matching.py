@@ -10,12 +10,14 @@ Finding the nearest row without comparing every pair uses multi-index hashing (N
 Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012):
 split the columns into ``d + 1`` groups; two rows within distance ``d`` agree on at least one
 whole group. One equi-join on (group, group digest) therefore finds *every* pair within ``d``,
-and a left row
-whose best candidate is within ``d`` is final, ties included. Rows left over go to the next
-round. The last round joins on single columns, which finds every pair
-sharing any cell; a left row sharing no cell with any right row is at the full distance from
-all of them, so its partner is the smallest right row overall, found by one aggregation. The
-result is exact, and no round compares pairs that share nothing.
+and a left row whose best candidate is within ``d`` is final, ties included.
+
+Rows left over go to a last round on single cells, prefix-filtered as in similarity joins
+(Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning",
+ICDE 2006): a row's most common cells are joined on only when no better partner can exist
+(see :func:`_prefix_round`). A left row sharing no cell with any right row is at the full
+distance from all of them, so its partner is the smallest right row overall, found by one
+aggregation. The result is exact, and no round compares pairs that share nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,6 +158,52 @@ def _best(pairs: DataFrame, right_names) -> DataFrame:
     return pairs.groupBy("_lid").agg(best).select("_lid", "_best.*")
 
 
+def _pair_best(ids: DataFrame, left: RowSet, right: RowSet) -> DataFrame:
+    """Best candidate per left row from (``_lid``, ``_rid``) candidate ids."""
+    pairs = ids.distinct().join(_side(left, "left"), "_lid").join(_side(right, "right"), "_rid")
+    return _best(pairs.withColumn("distance", distance_column(left.names, left.types)), right.names)
+
+
+def _prefix_round(left: RowSet, right: RowSet) -> DataFrame:
+    """Nearest right row of every left row sharing at least one cell with some right row.
+
+    Exact, without joining on every cell. Each left row's cells are ranked from the rarest
+    to the most common among the right rows. If the best partner found so far shares ``s``
+    cells, a right row at least as good shares at least ``s`` of the row's ``n`` cells, so
+    by the pigeonhole principle it shares one of the ``n - s + 1`` rarest. The search joins
+    the rarest half of each row's cells first, then cells up to rank ``n - 3``, and finally
+    up to rank ``n - s + 1``, each phase only for rows whose bound still allows it. The most
+    common cells (a currency, a default rate) are joined on only when nothing sharing more
+    cells exists. Left rows without any candidate are left out.
+    """
+    n = len(left.names)
+    singles = column_groups(left.names, n)
+    r_cells = _group_digests(right, singles, "_rid")
+    freq = r_cells.groupBy("_g", "_h").agg(F.count("*").alias("_f"))
+    rank = F.row_number().over(Window.partitionBy("_lid").orderBy(F.col("_f").asc(), F.col("_g").asc()))
+    l_cells = materialize(
+        _group_digests(left, singles, "_lid").join(freq, ["_g", "_h"], "left")
+        .withColumn("_f", F.coalesce("_f", F.lit(0))).withColumn("_rank", rank)
+    )
+    # per left row: cells of the best partner so far (_s) and ranks already joined (_done)
+    state = l_cells.select("_lid").distinct().select("_lid", F.lit(0).alias("_s"), F.lit(0).alias("_done"))
+    best = None
+    for limit in sorted({max(1, (n + 1) // 2), max(1, n - 3)}) + [n + 1]:
+        upto = F.least(F.lit(limit), F.lit(n + 1) - F.col("_s"))
+        cells = (l_cells.join(state, "_lid")
+                 .where((F.col("_rank") > F.col("_done")) & (F.col("_rank") <= upto)))
+        found = _pair_best(cells.join(r_cells, ["_g", "_h"]).select("_lid", "_rid"), left, right)
+        if best is not None:
+            found = found.unionByName(best)
+        cols = [F.col("distance")] + [F.col(f"right_{c}") for c in right.names] + [F.col("_rid")]
+        best = materialize(found.groupBy("_lid").agg(F.min(F.struct(*cols)).alias("_b")).select("_lid", "_b.*"))
+        # the state's plan grows by one join per phase and reads only checkpointed results
+        state = (state.join(best.select("_lid", (F.lit(n) - F.col("distance")).alias("_new")), "_lid", "left")
+                 .select("_lid", F.coalesce("_new", F.lit(0)).alias("_s"),
+                         F.greatest(F.col("_done"), F.least(F.lit(limit), F.lit(n + 1) - F.col("_s"))).alias("_done")))
+    return best
+
+
 def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, checkpoint_inputs: bool = True) -> DataFrame:
     """The nearest right row of every left row.
 
@@ -163,7 +211,7 @@ def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, checkpoint_input
     right side gives no rows. Pass ``checkpoint_inputs=False`` for row sets already checkpointed.
     """
     n = len(left.names)
-    ds = sorted({min(d, n - 1) for d in rounds if d >= 0} | {max(n - 1, 0)})
+    ds = sorted({d for d in rounds if 0 <= d < n - 1})
     # Each round reads the previous round's leftovers. Writing the row sets and every
     # round's matches to the checkpoint folder keeps each plan short (the leftovers are the
     # row set minus the checkpointed matches) and lets a lost executor's work be redone from
@@ -180,6 +228,11 @@ def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, checkpoint_input
         found.append(final)
         rest = remaining.df.join(final.select(F.col("_lid").alias("_id")), "_id", "left_anti")
         remaining = RowSet(rest, left.names, left.types)
+    if n > 0:
+        last = materialize(_prefix_round(remaining, right))
+        found.append(last)
+        rest = remaining.df.join(last.select(F.col("_lid").alias("_id")), "_id", "left_anti")
+        remaining = RowSet(rest, left.names, left.types)
     # Left rows sharing no cell with any right row: all right rows are at distance n.
     r = _side(right, "right")
     smallest = r.select(F.min(F.struct(*[_rc(n).alias(f"right_{n}") for n in right.names], F.col("_rid"))))

@@ -100,6 +100,36 @@ def test_nearest_equals_brute_force(spark, seed, rounds):
         assert (rrow, r.distance) == expected[lrow]
 
 
+def test_nearest_with_hot_cells_equals_brute_force(spark):
+    # one column holds a single value in most rows and another a handful, like a currency
+    # and a branch; the other columns are nearly unique, so most rows share only hot cells
+    rnd = random.Random(9)
+    width = 7
+
+    def row():
+        return (rnd.choice([1] * 9 + [2]), rnd.choice([None, 1, 2, 3]), rnd.randrange(40),
+                rnd.randrange(40), rnd.randrange(60), rnd.choice([None] + list(range(30))), rnd.randrange(5))
+
+    rows = list({row() for _ in range(220)})
+    left, right = rows[:90], rows[90:]
+    schema = ", ".join(f"c{i} int" for i in range(width))
+    names = [f"c{i}" for i in range(width)]
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    def row_set(data):
+        df = spark.createDataFrame(data, schema)
+        return matching.RowSet(df.withColumn("_id", F.to_json(F.struct(*names))), names,
+                               [T.IntegerType()] * width)
+
+    expected = brute_force(left, right)
+    got = matching.nearest(row_set(left), row_set(right)).collect()
+    assert len(got) == len(left)
+    for r in got:
+        lrow = tuple(r[f"left_{n}"] for n in names)
+        assert (tuple(r[f"right_{n}"] for n in names), r.distance) == expected[lrow]
+
+
 def test_bounded_pairs_equal_all_close_pairs(spark):
     rnd = random.Random(5)
     rows = list({tuple(rnd.choice([None, 0, 1]) for _ in range(4)) for _ in range(60)})
