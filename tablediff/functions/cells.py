@@ -155,8 +155,3 @@ def display_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.VariantType):
         return F.to_json(col)
     return col.cast("string")
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    """Cell equality as defined in this module, for two comparable expressions."""
-    return left.eqNullSafe(right)

@@ -38,8 +38,8 @@ def surplus_row_sets(comparison: Comparison) -> tuple[RowSet, RowSet]:
         return (matching.checkpointed(surplus_row_set(comparison, "A")),
                 matching.checkpointed(surplus_row_set(comparison, "B")))
     names = comparison.layout.names
-    both = comparison._both_sides().select(
-        "_side", *comparison._union_columns(), comparison._fp_expr().alias("_id"))
+    both = comparison.surplus_both_sides().select(
+        "_side", *comparison.union_columns(), comparison.fingerprint_column().alias("_id"))
     both = matching.materialize(both)
     types = [both.schema[n].dataType for n in names]
     return tuple(RowSet(both.where(F.col("_side") == side).drop("_side"), names, types) for side in ("A", "B"))

@@ -22,9 +22,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablediff.functions.cells import fingerprint
-from tablediff.operators.columns import Layout, align, exclude_columns, keyed, quoted
+from tablediff.functions.cells import cell_token, fingerprint
+from tablediff.operators.columns import Layout, align, exclude_columns, keyed
 
 # Surplus copies of one distinct row are written out in chunks of at most this many rows,
 # and chunks are spread over tasks, so a row repeated very often never lands in one task.
@@ -89,9 +90,7 @@ class Comparison:
         schema = self._keyed("A").schema
         return {f.name: f.dataType for f in schema.fields}
 
-    def _fp_expr(self) -> Column:
-        from pyspark.sql import types as T
-
+    def fingerprint_column(self) -> Column:
         types = self.key_types()
         cols = [(F.col("_w"), T.IntegerType())] + [(F.col(c.key), types[c.key]) for c in self.layout.columns]
         return fingerprint(cols)
@@ -118,8 +117,8 @@ class Comparison:
             aggs += [F.first(c, ignorenulls=True).alias(c) for c in carried]
             self._tally = both.groupBy(*self.group_keys).agg(*aggs)
         elif self.strategy == "fingerprint":
-            fa = ka.select(self._fp_expr().alias("_fp"), "_ca", "_cb")
-            fb = kb.select(self._fp_expr().alias("_fp"), "_ca", "_cb")
+            fa = ka.select(self.fingerprint_column().alias("_fp"), "_ca", "_cb")
+            fb = kb.select(self.fingerprint_column().alias("_fp"), "_ca", "_cb")
             self._tally = fa.unionByName(fb).groupBy("_fp").agg(
                 F.sum("_ca").alias("_ca"), F.sum("_cb").alias("_cb")
             )
@@ -175,7 +174,7 @@ class Comparison:
         if self.strategy == "values":
             return t.where(s > 0).withColumn("_s", s)
         surplus = t.where(s > 0).select("_fp", s.alias("_s"))
-        rows = self._keyed(side).withColumn("_fp", self._fp_expr())
+        rows = self._keyed(side).withColumn("_fp", self.fingerprint_column())
         # Only rows whose digest has a surplus are fetched (AQE broadcasts the digests when
         # they turn out small); copies of one row then collapse to one, in each task first.
         firsts = [F.first(c).alias(c) for c in rows.columns if c != "_fp"] + [F.first("_s").alias("_s")]
@@ -191,7 +190,7 @@ class Comparison:
         d = self._distinct_surplus_keyed(side)
         cols = self._side_columns(side, union)
         if with_fingerprint:
-            fp = F.col("_fp") if "_fp" in d.columns else self._fp_expr()
+            fp = F.col("_fp") if "_fp" in d.columns else self.fingerprint_column()
             cols = cols + [fp.alias("row_fingerprint")]
         return d.select(*cols, F.col("_s").cast("long").alias("surplus"))
 
@@ -201,7 +200,7 @@ class Comparison:
         spread = [c for c in d.columns if c.startswith("_k") or c == "_fp"][:8]
         return expand_copies(d, "_s", spread).select(*self._side_columns(side, union))
 
-    def _both_sides(self) -> DataFrame:
+    def surplus_both_sides(self) -> DataFrame:
         """Tally rows with any surplus, tagged with the side holding it and its size ``_s``.
 
         A distinct row has surplus on at most one side, so one pass over the tally serves
@@ -211,7 +210,7 @@ class Comparison:
         return (t.withColumn("_side", F.when(F.col("_ca") > F.col("_cb"), F.lit("A")).otherwise(F.lit("B")))
                 .withColumn("_s", F.abs(F.col("_ca") - F.col("_cb"))))
 
-    def _union_columns(self) -> list[Column]:
+    def union_columns(self) -> list[Column]:
         """Cells of a tally row in the shared schema, taken from the side that has the surplus."""
         out = []
         for c in self.layout.columns:
@@ -227,9 +226,9 @@ class Comparison:
         if self.strategy != "values":
             parts = [self.surplus_rows(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES]
             return parts[0].unionByName(parts[1])
-        d = self._both_sides()
+        d = self.surplus_both_sides()
         spread = ["_side"] + self.layout.keys[:8]
-        return expand_copies(d, "_s", spread).select(F.col("_side").alias("side"), *self._union_columns())
+        return expand_copies(d, "_s", spread).select(F.col("_side").alias("side"), *self.union_columns())
 
     def distinct_diff_rows(self) -> DataFrame:
         """One row per side and distinct surplus row, with its ``surplus``."""
@@ -238,14 +237,14 @@ class Comparison:
                 self.distinct_surplus(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES
             ]
             return parts[0].unionByName(parts[1])
-        d = self._both_sides()
-        return d.select(F.col("_side").alias("side"), *self._union_columns(),
+        d = self.surplus_both_sides()
+        return d.select(F.col("_side").alias("side"), *self.union_columns(),
                         F.col("_s").cast("long").alias("surplus"))
 
     def fingerprint_surplus(self) -> DataFrame:
         """Surplus per row fingerprint in both directions, without fetching any row."""
         t = self.tally()
-        fp = F.col("_fp") if self.strategy == "fingerprint" else self._fp_expr()
+        fp = F.col("_fp") if self.strategy == "fingerprint" else self.fingerprint_column()
         return t.where(F.col("_ca") != F.col("_cb")).select(
             fp.alias("fingerprint"),
             F.greatest(self._surplus_expr("A"), F.lit(0)).cast("long").alias("surplus_a"),
@@ -269,9 +268,7 @@ class Comparison:
         """
         if self.strategy != "values":
             raise ValueError("unshared value rows need the values strategy")
-        from tablediff.functions.cells import cell_token
-
-        t = self.tally().where(F.col("_ca") > 0).withColumn("_fp", self._fp_expr())
+        t = self.tally().where(F.col("_ca") > 0).withColumn("_fp", self.fingerprint_column())
 
         types = self.key_types()
 
@@ -291,17 +288,15 @@ class Comparison:
         """Every distinct row with its copy counts ``copies_a`` and ``copies_b``."""
         if self.strategy != "values":
             raise ValueError("copy counts per row need the values strategy")
-        t = self.tally()
-        cols = self._side_columns("A", union=True)
-        # A row present only in B carries B's own cells where A's are missing.
-        fixed = []
-        for c, expr in zip([c for c in self.layout.columns], cols):
+        cells = []
+        for c in self.layout.columns:
             if c.carry and not c.as_text:
-                fixed.append(F.coalesce(F.col(f"_ra{c.position}"), F.col(f"_rb{c.position}")).alias(c.name))
+                # a row present only in B carries B's own cell where A's is missing
+                cells.append(F.coalesce(F.col(f"_ra{c.position}"), F.col(f"_rb{c.position}")).alias(c.name))
             else:
-                fixed.append(expr)
-        return t.select(*fixed, F.col("_ca").cast("long").alias("copies_a"),
-                        F.col("_cb").cast("long").alias("copies_b"))
+                cells.append(F.col(c.key).alias(c.name))
+        return self.tally().select(*cells, F.col("_ca").cast("long").alias("copies_a"),
+                                   F.col("_cb").cast("long").alias("copies_b"))
 
     # ----- metrics --------------------------------------------------------------------
 
@@ -406,4 +401,4 @@ def compare(
     return Comparison(a2, b2, layout, strategy, list(exclude or []), ua, ub)
 
 
-__all__ = ["Comparison", "compare", "expand_copies", "percent_of", "COPY_CHUNK", "quoted"]
+__all__ = ["Comparison", "compare", "counts_under_exclusions", "expand_copies", "percent_of", "COPY_CHUNK"]

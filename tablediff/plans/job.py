@@ -39,10 +39,6 @@ DEFAULT_THRESHOLD = 200
 FORMATS = ("parquet", "csv")
 DIFF_MODES = ("None", "Row")
 
-PARTS = ("inputA_differences", "inputB_differences", "metrics.json", "analysis.json",
-         "A_to_B_changes.json", "B_to_A_changes.json")
-
-
 class StopRequested(Exception):
     """Raised when a run was asked to stop after a given step."""
 
