@@ -228,3 +228,16 @@ def test_counts_under_exclusions_equal_separate_comparisons(spark):
         exp = compare(a, b, exclude=names).counts().first().asDict()
         for k in ("rows_a", "rows_b", "distinct_a", "distinct_b", "surplus_a", "surplus_b", "same", "same_percent"):
             assert got[i][k] == exp[k], (names, k)
+
+
+def test_diff_rows_read_one_tally(spark, tables):
+    from tablediff.plans import ledger
+
+    df = ledger.diff_rows(spark, tables["sf0.001"])
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # both directions come from one grouped count: two scans, one shuffle of the tally
+    assert final.count("FileScan parquet") == 2
+    assert final.count("ShuffleQueryStage") == 1
+    # excluded columns never leave the Parquet reader
+    assert "run_id" not in final and "loaded_at" not in final
