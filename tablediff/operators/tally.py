@@ -263,26 +263,24 @@ class Comparison:
         """A's rows (copies kept) none of whose cells occurs in the same column of a common row.
 
         Stricter than removing the common rows: a row sharing only one cell with any common
-        row is dropped. Each distinct row is unpivoted into (position, cell text) pairs; one
-        semi join against the pairs of the common rows finds every row with a shared cell.
+        row is dropped. Each distinct row of A is unpivoted into (position, cell text) pairs
+        once; the pairs of rows B also holds are the common cells, and one semi join finds
+        every row sharing one. The answer is read from A itself with an anti join on the
+        row fingerprint, so copies and exact values come straight from the input.
         """
         if self.strategy != "values":
             raise ValueError("unshared value rows need the values strategy")
-        t = self.tally().where(F.col("_ca") > 0).withColumn("_fp", self.fingerprint_column())
-
         types = self.key_types()
-
-        def cells(df: DataFrame) -> DataFrame:
-            pairs = F.array(*[
-                F.struct(F.lit(c.position).alias("_pos"), cell_token(F.col(c.key), types[c.key]).alias("_cell"))
-                for c in self.layout.columns
-            ])
-            return df.select("_fp", F.inline(pairs))
-
-        common = cells(t.where(F.col("_cb") > 0)).select("_pos", "_cell").distinct()
-        shared = cells(t).join(common, ["_pos", "_cell"], "left_semi").select("_fp")
-        kept = t.join(shared, "_fp", "left_anti")
-        return expand_copies(kept, "_ca", ["_fp"]).select(*self._side_columns("A", union=True))
+        pairs = F.array(*[
+            F.struct(F.lit(c.position).alias("_pos"), cell_token(F.col(c.key), types[c.key]).alias("_cell"))
+            for c in self.layout.columns
+        ])
+        cells = self.tally().where(F.col("_ca") > 0).select(
+            self.fingerprint_column().alias("_fp"), (F.col("_cb") > 0).alias("_common"), F.inline(pairs))
+        common = cells.where("_common").select("_pos", "_cell").distinct()
+        shared = cells.join(common, ["_pos", "_cell"], "left_semi").select("_fp")
+        rows = self._keyed("A").withColumn("_fp", self.fingerprint_column())
+        return rows.join(shared, "_fp", "left_anti").select(*self._side_columns("A", union=True))
 
     def copies(self) -> DataFrame:
         """Every distinct row with its copy counts ``copies_a`` and ``copies_b``."""
