@@ -241,3 +241,16 @@ def test_diff_rows_read_one_tally(spark, tables):
     assert final.count("ShuffleQueryStage") == 1
     # excluded columns never leave the Parquet reader
     assert "run_id" not in final and "loaded_at" not in final
+
+
+def test_unshared_value_rows_against_python(spark):
+    rnd = random.Random(3)
+    # a spread of values so that some rows share no cell with any common row
+    a = [(rnd.randrange(30), rnd.choice([None, "x", "y", "z", "w"]), rnd.randrange(20)) for _ in range(60)]
+    b = [(rnd.randrange(30), rnd.choice([None, "x", "y"]), rnd.randrange(20)) for _ in range(60)] + a[:5]
+    common = set(a) & set(b)
+    seen = [{r[i] for r in common} for i in range(3)]
+    expected = sorted((r for r in a if all(r[i] not in seen[i] for i in range(3))), key=repr)
+    c = compare(spark.createDataFrame(a, "x int, y string, z int"), spark.createDataFrame(b, "x int, y string, z int"))
+    got = sorted((tuple(r) for r in c.unshared_value_rows().collect()), key=repr)
+    assert got == expected and len(expected) > 0
