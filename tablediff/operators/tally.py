@@ -126,6 +126,31 @@ class Comparison:
             raise ValueError(f"unknown strategy {self.strategy!r}; use 'values' or 'fingerprint'")
         return self._tally
 
+    def shares_schema(self) -> bool:
+        """True when both sides have the same column names and types, position by position."""
+        return self.a.schema == self.b.schema
+
+    def count_columns(self) -> list[Column]:
+        """The whole-table counts as aggregate expressions over the tally."""
+        zero = F.lit(0).cast("long")
+        return [
+            F.coalesce(F.sum("_ca"), zero).cast("long").alias("rows_a"),
+            F.coalesce(F.sum("_cb"), zero).cast("long").alias("rows_b"),
+            F.count_if(F.col("_ca") > 0).alias("distinct_a"),
+            F.count_if(F.col("_cb") > 0).alias("distinct_b"),
+            F.coalesce(F.sum(F.greatest(F.col("_ca") - F.col("_cb"), F.lit(0))), zero).cast("long").alias("surplus_a"),
+            F.coalesce(F.sum(F.greatest(F.col("_cb") - F.col("_ca"), F.lit(0))), zero).cast("long").alias("surplus_b"),
+            F.coalesce(F.sum(F.least("_ca", "_cb")), zero).cast("long").alias("same"),
+        ]
+
+    def observe_counts(self, observation) -> None:
+        """Collect the whole-table counts into ``observation`` while the tally is next read.
+
+        The next action on any result of this comparison (a write of the surplus rows, say)
+        also fills the observation, so no separate pass is needed for the metrics.
+        """
+        self._tally = self.tally().observe(observation, *self.count_columns())
+
     def persist(self) -> "Comparison":
         """Keep the tally in executor memory and disk until :meth:`unpersist`.
 
@@ -305,17 +330,7 @@ class Comparison:
         rows (NULLs included); ``surplus_a``/``surplus_b`` sum the surpluses; ``same`` sums
         ``min(m, n)``, which equals both ``rows_a - surplus_a`` and ``rows_b - surplus_b``.
         """
-        t = self.tally()
-        zero = F.lit(0).cast("long")
-        return t.agg(
-            F.coalesce(F.sum("_ca"), zero).alias("rows_a"),
-            F.coalesce(F.sum("_cb"), zero).alias("rows_b"),
-            F.count_if(F.col("_ca") > 0).alias("distinct_a"),
-            F.count_if(F.col("_cb") > 0).alias("distinct_b"),
-            F.coalesce(F.sum(F.greatest(F.col("_ca") - F.col("_cb"), F.lit(0))), zero).alias("surplus_a"),
-            F.coalesce(F.sum(F.greatest(F.col("_cb") - F.col("_ca"), F.lit(0))), zero).alias("surplus_b"),
-            F.coalesce(F.sum(F.least("_ca", "_cb")), zero).alias("same"),
-        ).select(
+        return self.tally().agg(*self.count_columns()).select(
             *[F.col(c).cast("long").alias(c) for c in
               ("rows_a", "rows_b", "distinct_a", "distinct_b", "surplus_a", "surplus_b", "same")],
             percent_of(F.col("same"), F.col("rows_a")).alias("same_percent"),

@@ -8,6 +8,11 @@ Outputs under the output folder:
 * ``analysis.json``: whether row analysis ran, or why it was skipped;
 * ``A_to_B_changes.json``, ``B_to_A_changes.json``: change records, when analysis ran.
 
+When both inputs share one schema, a single Spark job computes the tally, writes both
+difference folders and collects the metrics' counts on the way (``Dataset.observe``), so the
+inputs are scanned and shuffled once and nothing is cached. Otherwise the tally is persisted
+for the three actions that read it.
+
 The job refuses to start if an input is missing or the output exists. It never exposes a
 partial output: every part is written into a staging folder next to the output, named after
 the request, and the finished folder is moved into place in one rename. A run stopped
@@ -24,7 +29,7 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablediff.operators.tally import Comparison, compare
@@ -91,7 +96,8 @@ def _completed(spark: SparkSession, staging: str, part: str) -> str | None:
     for name in sorted(fs.list_names(spark, fs.join(staging, "parts"))):
         if name.startswith(part + "@"):
             p = fs.join(staging, "parts", name)
-            if fs.exists(spark, fs.join(p, "_SUCCESS")):
+            sides = [fs.join(p, "side=A"), fs.join(p, "side=B")] if part == "differences" else []
+            if fs.exists(spark, fs.join(p, "_SUCCESS")) and all(fs.exists(spark, x) for x in sides):
                 return p
     for name in sorted(fs.list_names(spark, staging)):
         if name.startswith("publish-"):
@@ -142,10 +148,16 @@ def run_comparison(
     fs.mkdirs(spark, fs.join(staging, "parts"))
 
     comparison = compare(read_parquet(spark, input_a), read_parquet(spark, input_b),
-                         exclude=exclude, strategy=strategy).persist()
+                         exclude=exclude, strategy=strategy)
+    # With one schema on both sides, a single job writes both difference folders and
+    # collects the counts on the way; otherwise the tally is kept for three actions.
+    one_pass = strategy == "values" and comparison.shares_schema()
+    if not one_pass:
+        comparison.persist()
     done: dict[str, str] = {}
     reused: list[str] = []
     report = None
+    observed: dict = {}
 
     def stage(part: str, write) -> None:
         found = _completed(spark, staging, part)
@@ -159,13 +171,30 @@ def run_comparison(
         if stop_after == part:
             raise StopRequested(part)
 
+    def write_both(path: str) -> None:
+        observation = Observation("tablediff_counts")
+        comparison.observe_counts(observation)
+        sinks.write_differences_by_side(spark, comparison.diff_rows(), path, out_format)
+        observed.update(observation.get)
+
     try:
-        counts_row = comparison.counts().collect()[0].asDict()
+        if one_pass:
+            stage("differences", write_both)
+            both = done.pop("differences")
+            done["inputA_differences"] = fs.join(both, "side=A")
+            done["inputB_differences"] = fs.join(both, "side=B")
+            if "differences" in reused:
+                reused[reused.index("differences"):reused.index("differences") + 1] = [
+                    "inputA_differences", "inputB_differences"]
+            if stop_after in ("inputA_differences", "inputB_differences"):
+                raise StopRequested(stop_after)
+        else:
+            stage("inputA_differences", lambda p: sinks.write_differences(
+                spark, comparison.surplus_rows("A"), p, out_format))
+            stage("inputB_differences", lambda p: sinks.write_differences(
+                spark, comparison.surplus_rows("B"), p, out_format))
+        counts_row = _counts_row(comparison, observed)
         counts = spark.createDataFrame([counts_row], comparison.counts().schema)
-        stage("inputA_differences", lambda p: sinks.write_differences(
-            spark, comparison.surplus_rows("A"), p, out_format))
-        stage("inputB_differences", lambda p: sinks.write_differences(
-            spark, comparison.surplus_rows("B"), p, out_format))
         stage("metrics.json", lambda p: sinks.write_json(sinks.metrics_object(counts, exclude), p))
         status = analysis_status(int(counts_row["surplus_a"]), int(counts_row["surplus_b"]),
                                  diff == "Row", threshold)
@@ -185,12 +214,24 @@ def run_comparison(
             fs.rename(spark, path, fs.join(publish, part))
         fs.rename(spark, publish, out)
     except StopRequested:
-        return JobResult(out, "stopped", counts_row, reused, comparison, report)
+        return JobResult(out, "stopped", dict(observed), reused, comparison, report)
     finally:
         comparison.unpersist()
     return JobResult(out, status, counts_row, reused, comparison, report)
 
 
+def _counts_row(comparison: Comparison, observed: dict) -> dict:
+    """The counts row, from the observation of the writing job or, on a resumed run, anew."""
+    if not observed:
+        return comparison.counts().collect()[0].asDict()
+    row = {k: int(observed[k]) for k in
+           ("rows_a", "rows_b", "distinct_a", "distinct_b", "surplus_a", "surplus_b", "same")}
+    rows_a = row["rows_a"]
+    row["same_percent"] = (row["same"] * 10000 // rows_a) / 100.0 if rows_a > 0 else None
+    row["columns_a"], row["columns_b"] = comparison.width_a, comparison.width_b
+    return row
+
+
 def read_differences(spark: SparkSession, out: str, out_format: str = "parquet") -> DataFrame:
     """Both written difference folders as one table tagged with ``side``."""
     a = sinks.read_differences(spark, fs.join(out, "inputA_differences"), out_format)

@@ -100,6 +100,36 @@ def write_differences(spark: SparkSession, df: DataFrame, path: str, out_format:
         raise ValueError(f"unknown output format {out_format!r}; use 'parquet' or 'csv'")
 
 
+def write_differences_by_side(spark: SparkSession, df: DataFrame, path: str, out_format: str,
+                              sides=("A", "B")) -> None:
+    """Write rows tagged with ``side`` in one job, one folder ``side=<S>`` per side.
+
+    The ``side`` column becomes the folder name. A side without rows still gets a folder
+    holding the schema, so every side reads back as a table.
+    """
+    if fs.exists(spark, path):
+        raise FileExistsError(f"Output {path} already exists")
+    rows = df.drop("side").schema
+    if out_format == "parquet":
+        df.write.mode("errorifexists").partitionBy("side").parquet(path)
+    elif out_format == "csv":
+        texts = [_csv_text(quoted(f.name), f.dataType).alias(f.name) for f in rows.fields]
+        (df.select(*texts, "side").write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+         .partitionBy("side").csv(path))
+    else:
+        raise ValueError(f"unknown output format {out_format!r}; use 'parquet' or 'csv'")
+    for side in sides:
+        folder = fs.join(path, f"side={side}")
+        if not fs.exists(spark, folder):
+            empty = spark.createDataFrame([], rows)
+            if out_format == "parquet":
+                empty.write.parquet(folder)
+                continue
+            fs.mkdirs(spark, folder)
+        if out_format == "csv":
+            fs.write_text(spark, fs.join(folder, "_schema.json"), rows.json())
+
+
 def read_differences(spark: SparkSession, path: str, out_format: str) -> DataFrame:
     if out_format == "parquet":
         return spark.read.parquet(path)

@@ -102,3 +102,26 @@ def test_csv_round_trip_keeps_every_detail(spark, tmp_path):
     assert back.schema == df.schema
     assert rows_of(back) == rows_of(df)
     assert [str(r.d) for r in back.where("s = ''").collect()] == ["-0.0"]
+
+
+@pytest.mark.parametrize("out_format", ["parquet", "csv"])
+def test_side_without_surplus_still_has_a_folder(spark, tmp_path, out_format):
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    spark.createDataFrame(SHARED, SCHEMA).write.parquet(a)
+    spark.createDataFrame(SHARED + ONLY_B, SCHEMA).write.parquet(b)
+    out = str(tmp_path / "out")
+    result = run_comparison(spark, a, b, out, out_format=out_format, diff="Row")
+    assert result.status == "empty"
+    got = read_differences(spark, out, out_format)
+    assert got.where("side = 'A'").count() == 0
+    assert rows_of(got.where("side = 'B'").drop("side")) == sorted(ONLY_B)
+    assert dict(got.dtypes)["Age"] == "int"
+
+
+def test_counts_observed_while_writing_equal_a_separate_count(spark, inputs):
+    from tablediff import compare
+
+    a, b, tmp = inputs
+    result = run_comparison(spark, a, b, os.path.join(tmp, "out"))
+    exact = compare(spark.read.parquet(a), spark.read.parquet(b)).counts().first().asDict()
+    assert result.counts == exact
