@@ -48,22 +48,26 @@ def surplus_row_sets(comparison: Comparison) -> tuple[RowSet, RowSet]:
 def change_report_of(comparison: Comparison, rounds=matching.DEFAULT_ROUNDS) -> DataFrame:
     """Both directions' change records of a comparison, one row per distinct surplus row.
 
+    Both directions are matched in one computation: every surplus row is a left row of its
+    own direction and a right row of the other, and rows are only paired within a direction.
     Columns: direction, left_*, right_*, both fingerprints, distance, changed_columns,
     change_count and diffs (per changed column its name and both values as text).
     """
     a, b = surplus_row_sets(comparison)
-    parts = []
-    for direction, left, right in (("A_to_B", a, b), ("B_to_A", b, a)):
-        p = matching.nearest(left, right, rounds, checkpoint_inputs=False)
-        changed = matching.changed_columns_column(left.names, left.types)
-        parts.append(p.select(
-            F.lit(direction).alias("direction"),
-            *pair_columns(left.names),
-            F.col("_lid").alias("left_fingerprint"),
-            F.col("_rid").alias("right_fingerprint"),
-            "distance",
-            changed.alias("changed_columns"),
-            F.size(changed).cast("int").alias("change_count"),
-            matching.change_records(p, left.names, left.types).alias("diffs"),
-        ))
-    return parts[0].unionByName(parts[1])
+    tag = F.lit("A_to_B")
+    left = RowSet(a.df.withColumn("_part", tag).unionByName(b.df.withColumn("_part", F.lit("B_to_A"))),
+                  a.names, a.types)
+    right = RowSet(b.df.withColumn("_part", tag).unionByName(a.df.withColumn("_part", F.lit("B_to_A"))),
+                   b.names, b.types)
+    p = matching.nearest(left, right, rounds, checkpoint_inputs=False)
+    changed = matching.changed_columns_column(a.names, a.types)
+    return p.select(
+        F.col("_part").alias("direction"),
+        *pair_columns(a.names),
+        F.col("_lid").alias("left_fingerprint"),
+        F.col("_rid").alias("right_fingerprint"),
+        "distance",
+        changed.alias("changed_columns"),
+        F.size(changed).cast("int").alias("change_count"),
+        matching.change_records(p, a.names, a.types).alias("diffs"),
+    )

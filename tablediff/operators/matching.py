@@ -49,11 +49,18 @@ class RowSet:
     types: list[T.DataType]
 
 
+def _part(rows: RowSet) -> Column:
+    """The row set's part: rows are matched only with rows of the same part (0 if none)."""
+    return F.col("_part") if "_part" in rows.df.columns else F.lit(0)
+
+
 def _side(rows: RowSet, prefix: str) -> DataFrame:
     """Prefix every cell column with ``left_`` or ``right_`` and the id with ``_l``/``_r``."""
+    part = [_part(rows).alias("_part")] if prefix == "left" else []
     return rows.df.select(
         *[quoted(n).alias(f"{prefix}_{n}") for n in rows.names],
         F.col("_id").alias("_lid" if prefix == "left" else "_rid"),
+        *part,
     )
 
 
@@ -105,7 +112,7 @@ def _group_digests(rows: RowSet, groups, id_name: str) -> DataFrame:
                  F.sha2(F.concat(*[cell_token(quoted(n), types[n]) for n in group]), 256).alias("_h"))
         for g, group in enumerate(groups)
     ])
-    return rows.df.select(F.col("_id").alias(id_name), F.inline(entries))
+    return rows.df.select(F.col("_id").alias(id_name), _part(rows).alias("_part"), F.inline(entries))
 
 
 def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
@@ -119,7 +126,7 @@ def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
     """
     groups = column_groups(left.names, d + 1)
     ids = (_group_digests(left, groups, "_lid")
-           .join(_group_digests(right, groups, "_rid"), ["_g", "_h"])
+           .join(_group_digests(right, groups, "_rid"), ["_part", "_g", "_h"])
            .select("_lid", "_rid").distinct())
     pairs = ids.join(_side(left, "left"), "_lid").join(_side(right, "right"), "_rid")
     return pairs.withColumn("distance", distance_column(left.names, left.types))
@@ -179,10 +186,10 @@ def _prefix_round(left: RowSet, right: RowSet) -> DataFrame:
     n = len(left.names)
     singles = column_groups(left.names, n)
     r_cells = _group_digests(right, singles, "_rid")
-    freq = r_cells.groupBy("_g", "_h").agg(F.count("*").alias("_f"))
+    freq = r_cells.groupBy("_part", "_g", "_h").agg(F.count("*").alias("_f"))
     rank = F.row_number().over(Window.partitionBy("_lid").orderBy(F.col("_f").asc(), F.col("_g").asc()))
     l_cells = materialize(
-        _group_digests(left, singles, "_lid").join(freq, ["_g", "_h"], "left")
+        _group_digests(left, singles, "_lid").join(freq, ["_part", "_g", "_h"], "left")
         .withColumn("_f", F.coalesce("_f", F.lit(0))).withColumn("_rank", rank)
     )
     # per left row: cells of the best partner so far (_s) and ranks already joined (_done)
@@ -192,7 +199,7 @@ def _prefix_round(left: RowSet, right: RowSet) -> DataFrame:
         upto = F.least(F.lit(limit), F.lit(n + 1) - F.col("_s"))
         cells = (l_cells.join(state, "_lid")
                  .where((F.col("_rank") > F.col("_done")) & (F.col("_rank") <= upto)))
-        found = _pair_best(cells.join(r_cells, ["_g", "_h"]).select("_lid", "_rid"), left, right)
+        found = _pair_best(cells.join(r_cells, ["_part", "_g", "_h"]).select("_lid", "_rid"), left, right)
         if best is not None:
             found = found.unionByName(best)
         cols = [F.col("distance")] + [F.col(f"right_{c}") for c in right.names] + [F.col("_rid")]
@@ -233,20 +240,22 @@ def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, checkpoint_input
         found.append(last)
         rest = remaining.df.join(last.select(F.col("_lid").alias("_id")), "_id", "left_anti")
         remaining = RowSet(rest, left.names, left.types)
-    # Left rows sharing no cell with any right row: all right rows are at distance n.
-    r = _side(right, "right")
-    smallest = r.select(F.min(F.struct(*[_rc(n).alias(f"right_{n}") for n in right.names], F.col("_rid"))))
+    # Left rows sharing no cell with any right row: all right rows of their part are at
+    # distance n, so the partner is the part's smallest right row (one row per part).
+    r = right.df.select(_part(right).alias("_part"), *[quoted(c).alias(f"right_{c}") for c in right.names],
+                        F.col("_id").alias("_rid"))
+    smallest = r.groupBy("_part").agg(
+        F.min(F.struct(*[_rc(c).alias(f"right_{c}") for c in right.names], F.col("_rid"))).alias("_s"))
     far = (
-        remaining.df.select(F.col("_id").alias("_lid"))
-        .select("_lid", smallest.scalar().alias("_s"))
-        .where(F.col("_s").isNotNull())
+        remaining.df.select(F.col("_id").alias("_lid"), _part(remaining).alias("_part"))
+        .join(F.broadcast(smallest), "_part")
         .select("_lid", F.lit(n).alias("distance"), "_s.*")
     )
     found.append(far)
     matched = reduce(lambda x, y: x.unionByName(y), found)
     out = l_all.join(matched, "_lid")
     cols = [_lc(c).alias(f"left_{c}") for c in left.names] + [_rc(c).alias(f"right_{c}") for c in right.names]
-    return out.select(*cols, "_lid", "_rid", F.col("distance").cast("int").alias("distance"))
+    return out.select(*cols, "_lid", "_rid", F.col("distance").cast("int").alias("distance"), "_part")
 
 
 def all_pairs(left: RowSet, right: RowSet) -> DataFrame:
