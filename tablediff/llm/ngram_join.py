@@ -52,8 +52,7 @@ def shingler(n: int) -> Callable[[str], np.ndarray]:
             return np.empty(0, np.uint64)
         if len(known) > REMEMBERED:
             known.clear()
-        for w in set(words) - known.keys():
-            known[w] = xxhash.xxh3_64_intdigest(w)
+        known.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) if w not in known)
         h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         last = max(len(h) - n + 1, 1)
         runs = np.zeros(last, np.uint64)
@@ -65,18 +64,21 @@ def shingler(n: int) -> Callable[[str], np.ndarray]:
     return shingles
 
 
-def paths(shingles: np.ndarray, trees: int, length: int) -> list[int]:
-    """The document's prefix in each trie, as one number."""
+def forest(trees: int, length: int) -> Callable[[np.ndarray], list[int]]:
+    """A function from a document's n-grams to its prefix in each trie, as one number."""
     rng = np.random.default_rng(7)
-    factors = rng.integers(0, 2**63, trees * length, np.uint64) * np.uint64(2) + np.uint64(1)
-    mix = rng.integers(0, 2**63, (trees, length), np.uint64) * np.uint64(2) + np.uint64(1)
-    low = np.full(trees * length, 2**64 - 1, np.uint64)
-    for k in range(0, len(shingles), 1024):
-        part = np.multiply.outer(factors, shingles[k:k + 1024])
-        np.minimum(low, part.min(1), out=low)
-    low = low.reshape(trees, length)
-    out = ((low ^ (low >> np.uint64(31))) * mix).sum(1, dtype=np.uint64)
-    return (out ^ (out >> np.uint64(33))).view(np.int64).tolist()
+    odd = lambda *shape: rng.integers(0, 2**63, shape, np.uint64) * np.uint64(2) + np.uint64(1)
+    factors, mix = odd(trees * length, 1), odd(trees, length)
+
+    def paths(shingles: np.ndarray) -> list[int]:
+        low = np.full(trees * length, 2**64 - 1, np.uint64)
+        for k in range(0, len(shingles), 512):
+            np.minimum(low, (factors * shingles[k:k + 512]).min(1), out=low)
+        low = low.reshape(trees, length)
+        out = ((low ^ (low >> np.uint64(31))) * mix).sum(1, dtype=np.uint64)
+        return (out ^ (out >> np.uint64(33))).view(np.int64).tolist()
+
+    return paths
 
 
 def same_enough(block: pa.Table, tile: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,12 +119,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     plain = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text")).where("doc_id is not null")
 
     def start():
-        shingles = shingler(n)
+        shingles, paths = shingler(n), forest(trees, length)
 
         def compute(texts):
             found = [shingles(t) for t in texts]
             digest = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in found]
-            return digest, [paths(s, trees, length) if len(s) else [] for s in found]
+            return digest, [paths(s) if len(s) else [] for s in found]
 
         return compute
 
