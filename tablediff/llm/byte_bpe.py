@@ -26,7 +26,7 @@ from tablediff.llm.rows import map_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words a task remembers; beyond it the memory starts afresh, which changes no result.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: White space that must be split as a whole: runs of three, or of two at the end.
 RUNS = re.compile(r"\s\s(?:\s|$)|\s$")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablediff.llm.links import classes, in_blocks
-from tablediff.llm.rows import column, free_name, keep_rows, map_texts
+from tablediff.llm.rows import IdFilter, column, free_name, keep_rows, map_texts
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -27,7 +27,7 @@ TREES = 24
 LONGEST = 10
 RECALL = 0.999
 TILE = 128
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: int = TREES) -> int:
@@ -132,13 +132,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies"))
     copies = keep_rows(copies)
     firsts = signed.join(copies.select("same", F.col("id").alias("doc_id"), "copies"), ["same", "doc_id"]).dropDuplicates(["doc_id", "same"])
-    in_tries = firsts.select(F.col("doc_id").alias("id"), F.posexplode("paths").alias("tree", "prefix"))
-    nodes = in_tries.groupBy("tree", "prefix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    families = classes(in_tries.join(nodes, ["tree", "prefix"]), "id", "first").select(F.col("node").alias("doc_id"), F.col("class").alias("family"))
-
-    members = plain.join(families, "doc_id")
-    sets = map_texts(members, "text", {"same": "binary", "shingles": "array<long>"}, lambda: with_digest(shingler(n)), keep=["doc_id", "family"])
-    sets = sets.join(copies.select("same", F.col("id").alias("doc_id"), "copies"), ["same", "doc_id"]).drop("same")
+    in_tries = firsts.select(F.col("doc_id").alias("id"), F.explode("paths").alias("prefix"))
+    nodes = in_tries.groupBy("prefix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    families = classes(in_tries.join(nodes, "prefix"), "id", "first").select(F.col("node").alias("doc_id"), F.col("class").alias("family"))
+
+    families = keep_rows(families)
+    members, _ = IdFilter(families.select("doc_id")).split(plain, "doc_id")  # so that only their n-grams are shuffled
+    sets = map_texts(members, "text", {"same": "binary", "shingles": "array<long>"}, lambda: with_digest(shingler(n)), keep=["doc_id"])
+    sets = sets.join(families, "doc_id").join(copies.select("same", F.col("id").alias("doc_id"), "copies"), ["same", "doc_id"]).drop("same")
     found = keep_rows(in_blocks(sets, ["family"], "doc_id", TILE, lambda block, tile: same_enough(block, tile, threshold)))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -157,6 +158,31 @@ def with_digest(shingles: Callable[[str], np.ndarray]) -> Callable:
     return compute
 
 
+def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with only the first document, by id, of each class of near duplicates.
+
+    Of rows that repeat an id one stays. Rows without an id all stay.
+    """
+    number = column(doc_id).cast("long")
+    found = near_duplicates(docs, doc_id, text).where("doc_id != class_id").select("doc_id")
+    repeated = docs.groupBy(number.alias("doc_id")).count().where("count > 1 and doc_id is not null").select("doc_id")
+    others = keep_rows(found.withColumn("drop", F.lit(True)).union(repeated.withColumn("drop", F.lit(False))))
+    touched, rest = IdFilter(others).split(docs, doc_id)
+    turn = free_name(docs, "turn")
+    once = F.row_number().over(Window.partitionBy(column(doc_id)).orderBy(column(doc_id)))
+    dropped = others.where("drop").select(F.col("doc_id").cast(docs.schema[doc_id].dataType).alias(doc_id))
+    kept = touched.join(dropped, doc_id, "left_anti").withColumn(turn, once).where((column(turn) == 1) | column(doc_id).isNull())
+    return kept.select(*map(column, docs.columns)).union(rest)
+
+
+def with_digest(shingles: Callable[[str], np.ndarray]) -> Callable:
+    def compute(texts):
+        found = [shingles(t) for t in texts]
+        return [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], [s.view(np.int64) for s in found]
+
+    return compute
+
+
 def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the first document, by id, of each class of near duplicates.
 

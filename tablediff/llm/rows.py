@@ -19,7 +19,9 @@ ARROW = {
     "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
     "array<double>": pa.list_(pa.float64()),
 }
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Bits of an IdFilter; its size never depends on the data.
+FILTER_BITS = 1 << 27
 
 
 def column(name: str) -> Column:
@@ -80,6 +82,47 @@ def keep_rows(df: DataFrame) -> DataFrame:
     return kept
 
 
+class IdFilter:
+    """A bitmap of ids, small enough to send to every task.
+
+    It tells surely that an id is not among those it was built from. Joins use it to leave most
+    rows of a large table where they are; the more ids it holds, the fewer rows it spares, but
+    the join after it stays exact.
+    """
+
+    def __init__(self, ids: DataFrame):
+        bit = F.pmod(F.xxhash64(F.col(ids.columns[0]).cast("long")), F.lit(FILTER_BITS))
+        words = (ids.select(F.floor(bit / 32).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")).alias("bit"))
+                 .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+        self.words, self.bits = (words.column(i).to_numpy().astype(t) for i, t in ((0, np.int64), (1, np.uint32)))
+
+    def test(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from hashes (xxhash64 of the ids) to whether each id may be in the filter."""
+        table = np.zeros(FILTER_BITS // 32, np.uint32)
+        table[self.words] = self.bits
+
+        def may_hold(hashes: np.ndarray) -> np.ndarray:
+            at = hashes % FILTER_BITS
+            return (table[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1
+
+        return may_hold
+
+    def split(self, rows: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose id may be in the filter, and those whose id is not."""
+        names, schema = rows.columns, rows.schema
+        hashed = rows.withColumn(free_name(rows, "hash"), F.xxhash64(column(row_id).cast("long")))
+
+        def part(wanted: bool) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                may_hold = self.test()
+                for b in batches:
+                    yield pa.RecordBatch.from_arrays(b.columns[:-1], names=names).filter(pa.array(may_hold(b.column(len(names)).to_numpy()) == wanted))
+
+            return hashed.mapInArrow(run, schema)
+
+        return part(True), part(False)
+
+
 def held_out(doc_id: str) -> Column:
     """Whether a document is kept away from training: a fifth of all ids, by their checksum."""
     return F.coalesce(F.crc32(column(doc_id).cast("string")) % 5 == 0, F.lit(False))
