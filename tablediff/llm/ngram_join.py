@@ -137,8 +137,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     families = classes(in_tries.join(nodes, "prefix"), "id", "first").select(F.col("node").alias("doc_id"), F.col("class").alias("family"))
 
     families = keep_rows(families)
-    members, _ = IdFilter(families.select("doc_id")).split(plain, "doc_id")  # so that only their n-grams are shuffled
-    sets = map_texts(members, "text", {"same": "binary", "shingles": "array<long>"}, lambda: with_digest(shingler(n)), keep=["doc_id"])
+    members = IdFilter(families.select("doc_id")), "doc_id"  # so that only their n-grams are made and shuffled
+    sets = map_texts(plain, "text", {"same": "binary", "shingles": "array<long>"}, lambda: with_digest(shingler(n)), ["doc_id"], members)
     sets = sets.join(families, "doc_id").join(copies.select("same", F.col("id").alias("doc_id"), "copies"), ["same", "doc_id"]).drop("same")
     found = keep_rows(in_blocks(sets, ["family"], "doc_id", TILE, lambda block, tile: same_enough(block, tile, threshold)))
 

@@ -47,39 +47,8 @@ def slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
-def map_texts(docs: DataFrame, text: str, fields: dict[str, str], start: Callable, keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns of every row (all by default) plus ``fields`` computed from its text.
-
-    ``start()`` runs once in each task and returns a function from a list of texts (NULL is
-    the empty text) to one sequence of values per field. A field replaces a kept column of
-    the same name. Rows pass through one by one, so nothing is shuffled.
-    """
-    new = {f.lower() for f in fields}
-    names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    source = docs.select(*map(column, names), *([] if text in names else [column(text)]))
-    at, width = source.columns.index(text), len(names)
-    added = [StructField(n, _parse_datatype_string(t)) for n, t in fields.items()]
-    types = [ARROW[t] for t in fields.values()]
-    out_names = names + list(fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = start()
-        for batch in batches:
-            for part in slices(batch, at):
-                values = compute([t or "" for t in part.column(at).to_pylist()])
-                made = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types)]
-                yield pa.RecordBatch.from_arrays(part.columns[:width] + made, names=out_names)
-
-    return source.mapInArrow(run, StructType([source.schema[n] for n in names] + added))
-
-
-def keep_rows(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder, where it outlives executors."""
-    checkpoint_folder(df.sparkSession)
-    df = df.persist(StorageLevel.DISK_ONLY)
-    kept = df.checkpoint()
-    df.unpersist()
-    return kept
+def id_hash(row_id: str) -> Column:
+    return F.xxhash64(column(row_id).cast("long"))
 
 
 class IdFilter:
@@ -91,7 +60,7 @@ class IdFilter:
     """
 
     def __init__(self, ids: DataFrame):
-        bit = F.pmod(F.xxhash64(F.col(ids.columns[0]).cast("long")), F.lit(FILTER_BITS))
+        bit = F.pmod(id_hash(ids.columns[0]), F.lit(FILTER_BITS))
         words = (ids.select(F.floor(bit / 32).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")).alias("bit"))
                  .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
         self.words, self.bits = (words.column(i).to_numpy().astype(t) for i, t in ((0, np.int64), (1, np.uint32)))
@@ -110,7 +79,7 @@ class IdFilter:
     def split(self, rows: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose id may be in the filter, and those whose id is not."""
         names, schema = rows.columns, rows.schema
-        hashed = rows.withColumn(free_name(rows, "hash"), F.xxhash64(column(row_id).cast("long")))
+        hashed = rows.withColumn(free_name(rows, "hash"), id_hash(row_id))
 
         def part(wanted: bool) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +92,47 @@ class IdFilter:
         return part(True), part(False)
 
 
+def map_texts(docs: DataFrame, text: str, fields: dict[str, str], start: Callable, keep: list[str] | None = None,
+              only: tuple[IdFilter, str] | None = None) -> DataFrame:
+    """``keep`` columns of every row (all by default) plus ``fields`` computed from its text.
+
+    ``start()`` runs once in each task and returns a function from a list of texts (NULL is
+    the empty text) to one sequence of values per field. A field replaces a kept column of
+    the same name. Rows pass through one by one, so nothing is shuffled. With ``only``, a
+    filter and the name of an id, rows whose id is surely not in the filter are left out.
+    """
+    new = {f.lower() for f in fields}
+    names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
+    source = docs.select(*map(column, names), *([] if text in names else [column(text)]))
+    at, width = source.columns.index(text), len(names)
+    asked = source if only is None else docs.select(*map(column, source.columns), id_hash(only[1]).alias(free_name(source, "hash")))
+    added = [StructField(n, _parse_datatype_string(t)) for n, t in fields.items()]
+    types = [ARROW[t] for t in fields.values()]
+    out_names = names + list(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        may_hold = only and only[0].test()
+        for batch in batches:
+            if may_hold:
+                batch = batch.filter(pa.array(may_hold(batch.column(batch.num_columns - 1).to_numpy())))
+            for part in slices(batch, at):
+                values = compute([t or "" for t in part.column(at).to_pylist()])
+                made = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types)]
+                yield pa.RecordBatch.from_arrays(part.columns[:width] + made, names=out_names)
+
+    return asked.mapInArrow(run, StructType([source.schema[n] for n in names] + added))
+
+
+def keep_rows(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, where it outlives executors."""
+    checkpoint_folder(df.sparkSession)
+    df = df.persist(StorageLevel.DISK_ONLY)
+    kept = df.checkpoint()
+    df.unpersist()
+    return kept
+
+
 def held_out(doc_id: str) -> Column:
     """Whether a document is kept away from training: a fifth of all ids, by their checksum."""
     return F.coalesce(F.crc32(column(doc_id).cast("string")) % 5 == 0, F.lit(False))
