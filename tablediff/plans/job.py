@@ -17,7 +17,7 @@ The job refuses to start if an input is missing or the output exists. It never e
 partial output: every part is written into a staging folder next to the output, named after
 the request, and the finished folder is moved into place in one rename. A run stopped
 part-way leaves its staging folder behind; starting the same request again recognises it,
-keeps every part that was completely written (Spark marks those with ``_SUCCESS``) and writes
+keeps every part that was completely written (those hold a marker that is written last) and writes
 only the rest. Nothing is ever deleted.
 """
 
@@ -40,7 +40,8 @@ from tablediff.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
-DEFAULT_THRESHOLD = 200
+# Written into a part once everything else in it is; only such parts survive a restart.
+COMPLETE = "_COMPLETE"
 FORMATS = ("parquet", "csv")
 DIFF_MODES = ("None", "Row")
 
@@ -58,13 +59,15 @@ class JobResult:
     report: DataFrame | None = None  # the change report, when row analysis ran
 
 
-def analysis_status(surplus_a, surplus_b, requested: bool, threshold: int):
+def analysis_status(surplus_a, surplus_b, requested: bool, threshold: int | None):
     """Whether row analysis runs, decided in this order.
 
     ``empty`` if either side has no surplus; ``not_requested``; ``over_threshold`` if either
     surplus (copies counted) exceeds the threshold, which itself still passes; else ``run``.
+    Without a threshold no surplus is too large.
     Works on Python numbers and on Spark columns alike.
     """
+    threshold = 2**63 - 1 if threshold is None else threshold
     if isinstance(surplus_a, int) and isinstance(surplus_b, int):
         if surplus_a == 0 or surplus_b == 0:
             return "empty"
@@ -81,8 +84,10 @@ def analysis_status(surplus_a, surplus_b, requested: bool, threshold: int):
     )
 
 
-def request_token(input_a, input_b, out, out_format, diff, exclude, threshold, strategy) -> str:
-    payload = json.dumps([input_a, input_b, out, out_format, diff, list(exclude), threshold, strategy])
+def request_token(spark, input_a, input_b, out, out_format, diff, exclude, threshold, strategy) -> str:
+    """A name for this request on these very files: parts written from older inputs are never taken up."""
+    files = [fs.file_states(spark, p) for p in (input_a, input_b)]
+    payload = json.dumps([files, input_a, input_b, out, out_format, diff, list(exclude), threshold, strategy])
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:16]
 
 
@@ -97,12 +102,12 @@ def _completed(spark: SparkSession, staging: str, part: str) -> str | None:
         if name.startswith(part + "@"):
             p = fs.join(staging, "parts", name)
             sides = [fs.join(p, "side=A"), fs.join(p, "side=B")] if part == "differences" else []
-            if fs.exists(spark, fs.join(p, "_SUCCESS")) and all(fs.exists(spark, x) for x in sides):
+            if fs.exists(spark, fs.join(p, COMPLETE)) and all(fs.exists(spark, x) for x in sides):
                 return p
     for name in sorted(fs.list_names(spark, staging)):
         if name.startswith("publish-"):
             p = fs.join(staging, name, part)
-            if fs.exists(spark, fs.join(p, "_SUCCESS")):
+            if fs.exists(spark, fs.join(p, COMPLETE)):
                 return p
     return None
 
@@ -125,14 +130,14 @@ def run_comparison(
     out_format: str = "parquet",
     diff: str = "None",
     exclude=(),
-    threshold: int = DEFAULT_THRESHOLD,
+    threshold: int | None = None,
     strategy: str = "values",
     stop_after: str | None = None,
 ) -> JobResult:
     """Run the whole comparison of the Parquet inputs ``input_a`` and ``input_b``.
 
     ``out_format`` is ``parquet`` or ``csv``; ``diff="Row"`` asks for row analysis, which
-    runs only if both sides have between 1 and ``threshold`` surplus rows. ``stop_after``
+    runs only if both sides have surplus rows, and no more than ``threshold`` if one is given. ``stop_after``
     names a part after which the run stops without publishing (to stage work early); calling
     again with the same arguments finishes it.
     """
@@ -142,13 +147,15 @@ def run_comparison(
         raise ValueError(f"unknown analysis mode {diff!r}")
     exclude = list(exclude or [])
     validate(spark, input_a, input_b, out)
-    token = request_token(input_a, input_b, out, out_format, diff, exclude, threshold, strategy)
+    token = request_token(spark, input_a, input_b, out, out_format, diff, exclude, threshold, strategy)
     staging = staging_folder(out, token)
     attempt = uuid.uuid4().hex[:8]
     fs.mkdirs(spark, fs.join(staging, "parts"))
 
     comparison = compare(read_parquet(spark, input_a), read_parquet(spark, input_b),
                          exclude=exclude, strategy=strategy)
+    if not comparison.width_a or not comparison.width_b:
+        raise ValueError("every column is excluded; nothing is left to compare")
     # With one schema on both sides, a single job writes both difference folders and
     # collects the counts on the way; otherwise the tally is kept for three actions.
     one_pass = strategy == "values" and comparison.shares_schema()
@@ -167,6 +174,7 @@ def run_comparison(
         else:
             target = fs.join(staging, "parts", f"{part}@{attempt}")
             write(target)
+            fs.write_text(spark, fs.join(target, COMPLETE), "")
             done[part] = target
         if stop_after == part:
             raise StopRequested(part)
@@ -205,7 +213,7 @@ def run_comparison(
             report = materialize(change_report_of(comparison))
             for direction, part in (("A_to_B", "A_to_B_changes.json"), ("B_to_A", "B_to_A_changes.json")):
                 stage(part, lambda p, d=direction: sinks.write_json(
-                    sinks.change_records(report.where(F.col("direction") == d)), p))
+                    sinks.change_records(report.where(F.col("direction") == d)), p, one_file=False))
         else:
             log.info("Row analysis skipped: %s", status)
         publish = fs.join(staging, f"publish-{attempt}")

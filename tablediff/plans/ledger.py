@@ -113,20 +113,18 @@ SELECT * FROM a WHERE """ + "\n  AND ".join(
 
 # ----- counts ---------------------------------------------------------------------------
 
-def _per_side(counts: DataFrame, pairs) -> DataFrame:
-    """Turn a one-row count table into one row per side."""
-    rows = [
-        counts.select(F.lit(side).alias("side"), *[F.col(src).alias(dst) for dst, src in cols])
-        for side, cols in pairs
-    ]
-    return rows[0].unionByName(rows[1])
+def _per_side(counts: DataFrame, name: str, source: str) -> DataFrame:
+    """Turn a one-row count table into one row per side, computing the counts once."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{source}_{side.lower()}").alias(name)) for side in "AB"])))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row and column counts of each side after exclusion."""
-    c = ledger_comparison(spark, tables_dir).counts()
-    return _per_side(c, [("A", [("row_count", "rows_a"), ("column_count", "columns_a")]),
-                         ("B", [("row_count", "rows_b"), ("column_count", "columns_b")])])
+    """Row and column counts of each side after exclusion, from the files' own row counts."""
+    c = ledger_comparison(spark, tables_dir)
+    sides = [read_table(spark, tables_dir, name).agg(F.lit(side).alias("side"), F.count("*").alias("row_count"), F.lit(width).alias("column_count"))
+             for side, name, width in (("A", LEGACY, c.width_a), ("B", MIGRATED, c.width_b))]
+    return sides[0].union(sides[1])
 
 
 TABLE_SHAPE_SQL = """
@@ -139,8 +137,7 @@ SELECT 'B', count(*)::BIGINT, 11::INTEGER FROM ledger_migrated
 def distinct_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rows per side; rows holding NULLs count like any other."""
     c = ledger_comparison(spark, tables_dir).counts()
-    return _per_side(c, [("A", [("distinct_rows", "distinct_a")]),
-                         ("B", [("distinct_rows", "distinct_b")])])
+    return _per_side(c, "distinct_rows", "distinct")
 
 
 DISTINCT_ROW_COUNT_SQL = """
@@ -154,8 +151,7 @@ SELECT 'B', count(*)::BIGINT FROM (SELECT DISTINCT * EXCLUDE (run_id, loaded_at)
 def diff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surplus rows per side, copies included."""
     c = ledger_comparison(spark, tables_dir).counts()
-    return _per_side(c, [("A", [("surplus_rows", "surplus_a")]),
-                         ("B", [("surplus_rows", "surplus_b")])])
+    return _per_side(c, "surplus_rows", "surplus")
 
 
 DIFF_COUNTS_SQL = """

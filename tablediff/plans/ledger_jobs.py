@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablediff.operators.analysis import change_report_of
-from tablediff.plans.job import (DEFAULT_THRESHOLD, analysis_status, read_differences,
-                                 run_comparison)
+from tablediff.operators.matching import materialize
+from tablediff.plans.job import analysis_status, read_differences, run_comparison
 from tablediff.plans.ledger import LEGACY, MIGRATED, RUN_COLUMNS, ledger_comparison
 from tablediff.sources import fs, sinks
 from tablediff.sources.parquet import table_path
 
-# Row analysis without a size limit.
-NO_LIMIT = 2**31 - 1
+# Surplus rows per side up to which the gated runs analyse rows.
+GATE = 200
 
 
 def _run(spark: SparkSession, tables_dir: str, purpose: str, **options):
@@ -76,7 +76,7 @@ def _analysis_rows(spark: SparkSession, tables_dir: str, result) -> DataFrame:
 
 def ledger_comparison_with_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run with row analysis and no size limit; returns the pairs it analysed."""
-    result = _run(spark, tables_dir, "changes", diff="Row", threshold=NO_LIMIT)
+    result = _run(spark, tables_dir, "changes", diff="Row")
     return _analysis_rows(spark, tables_dir, result)
 
 
@@ -85,7 +85,7 @@ def ledger_comparison_gated_analysis(spark: SparkSession, tables_dir: str) -> Da
 
     No rows when the analysis was skipped; the run records why in ``analysis.json``.
     """
-    result = _run(spark, tables_dir, "gated", diff="Row", threshold=DEFAULT_THRESHOLD)
+    result = _run(spark, tables_dir, "gated", diff="Row", threshold=GATE)
     return _analysis_rows(spark, tables_dir, result)
 
 
@@ -93,7 +93,7 @@ def analysis_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether row analysis would run for the ledger pair at the default limit, and why not."""
     c = ledger_comparison(spark, tables_dir).counts()
     return c.select("surplus_a", "surplus_b",
-                    analysis_status(F.col("surplus_a"), F.col("surplus_b"), True, DEFAULT_THRESHOLD).alias("status"))
+                    analysis_status(F.col("surplus_a"), F.col("surplus_b"), True, GATE).alias("status"))
 
 
 def _write_both(spark: SparkSession, tables_dir: str, purpose: str, out_format: str) -> DataFrame:
@@ -132,10 +132,10 @@ def changes_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = ledger_comparison(spark, tables_dir).persist()
     folder = fs.work_folder(spark, "changes")
     try:
-        report = change_report_of(c)
+        report = materialize(change_report_of(c))
         for d in ("A_to_B", "B_to_A"):
             sinks.write_json(sinks.change_records(report.where(F.col("direction") == d)),
-                             fs.join(folder, f"{d}_changes.json"))
+                             fs.join(folder, f"{d}_changes.json"), one_file=False)
     finally:
         c.unpersist()
     parts = []

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tablediff.operators import noise
 from tablediff.operators.tally import Comparison, compare, counts_under_exclusions
+from tablediff.plans.job import read_differences, run_comparison
 from tablediff.plans.ledger import LEGACY, MIGRATED, RERUN, RUN_COLUMNS
 from tablediff.plans.ledger_analysis import LEDGER_COLUMNS
-from tablediff.sources.parquet import read_table
+from tablediff.sources import fs, sinks
+from tablediff.sources.parquet import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +57,18 @@ def denoised(run1: DataFrame, run2: DataFrame, candidate: DataFrame) -> Denoised
 
 
 def ledger_denoised_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Surplus rows of legacy against migrated once the learnt noise columns are dropped."""
+    """Surplus rows of legacy against migrated once the learnt noise columns are dropped.
+
+    Writes what the comparison job writes, and beside it ``noise.json`` with the columns
+    dropped and the number of rows that still differ between the legacy runs.
+    """
     d = denoised(*_runs(spark, tables_dir))
     residual = d.residual.counts().select((F.col("surplus_a") + F.col("surplus_b")).alias("n")).collect()[0].n
-    log.info("Rows still differing between the legacy runs after dropping noise: %d", residual)
-    return d.comparison.diff_rows()
+    folder = fs.work_folder(spark, "denoised")
+    result = run_comparison(spark, table_path(tables_dir, LEGACY), table_path(tables_dir, MIGRATED), fs.join(folder, "out"), exclude=d.noise)
+    found = spark.createDataFrame([(d.noise, residual)], "noise_columns array<string>, residual_rows long")
+    sinks.write_json(found, fs.join(folder, "noise.json"))
+    return read_differences(spark, result.out)
 
 
 def denoised_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:

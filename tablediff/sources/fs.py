@@ -54,6 +54,16 @@ def list_names(spark: SparkSession, p: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(path)]
 
 
+def file_states(spark: SparkSession, p: str) -> list[list]:
+    """Path, size and modification time of every file under ``p``, in order of their paths."""
+    fs, path = _path(spark, p)
+    found, states = fs.listFiles(path, True), []
+    while found.hasNext():
+        f = found.next()
+        states.append([f.getPath().toString(), f.getLen(), f.getModificationTime()])
+    return sorted(states)
+
+
 def write_text(spark: SparkSession, p: str, text: str) -> None:
     """Write a small text file (fails if it exists)."""
     fs, path = _path(spark, p)

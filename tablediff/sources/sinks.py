@@ -37,6 +37,10 @@ CSV_OPTIONS = {
 # character tells it apart from NULL. Text that itself starts with NUL is written with one
 # more NUL in front, so the marker never clashes with real text.
 EMPTY_MARK = "\u0000"
+# Timestamps inside lists, structs and maps keep their microseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Beside a lone column, so that its NULLs are no blank lines, which readers skip.
+ROW_MARK = "_row"
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK}
 
@@ -50,7 +54,7 @@ def _csv_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.when(col.startswith(EMPTY_MARK), F.concat(F.lit(EMPTY_MARK), col)).otherwise(col)
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(col)
+        return F.to_json(col, JSON_OPTIONS)
     if isinstance(dtype, T.BinaryType):
         return F.hex(col)
     if isinstance(dtype, T.TimestampType):
@@ -64,7 +68,7 @@ def _from_csv_text(col: Column, dtype: T.DataType) -> Column:
                 .when(col.startswith(EMPTY_MARK), F.substring(col, 2, 1 << 30))
                 .otherwise(col))
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
-        return F.from_json(col, dtype)
+        return F.from_json(col, dtype, JSON_OPTIONS)
     if isinstance(dtype, T.BinaryType):
         return F.unhex(col)
     if isinstance(dtype, T.TimestampType):
@@ -72,12 +76,16 @@ def _from_csv_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast(dtype)
 
 
+def _csv_columns(schema: T.StructType) -> list[Column]:
+    texts = [_csv_text(quoted(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    return texts if len(texts) > 1 else [*texts, F.lit("1").alias(ROW_MARK)]
+
+
 def write_csv_lossless(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header so that :func:`read_csv_lossless` restores it exactly."""
     if fs.exists(spark, path):
         raise FileExistsError(f"Output {path} already exists")
-    texts = [_csv_text(quoted(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    df.select(*texts).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.select(*_csv_columns(df.schema)).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     fs.write_text(spark, fs.join(path, "_schema.json"), df.schema.json())
 
 
@@ -85,7 +93,8 @@ def read_csv_lossless(spark: SparkSession, path: str, schema: T.StructType | Non
     """Read CSV written by :func:`write_csv_lossless` back with its written schema."""
     if schema is None:
         schema = T.StructType.fromJson(json.loads(fs.read_text(spark, fs.join(path, "_schema.json"))))
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    names = schema.names if len(schema.names) > 1 else [*schema.names, ROW_MARK]
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
     raw = spark.read.schema(as_text).options(**CSV_READ_OPTIONS).csv(path)
     return raw.select(*[_from_csv_text(quoted(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
@@ -113,8 +122,7 @@ def write_differences_by_side(spark: SparkSession, df: DataFrame, path: str, out
     if out_format == "parquet":
         df.write.mode("errorifexists").partitionBy("side").parquet(path)
     elif out_format == "csv":
-        texts = [_csv_text(quoted(f.name), f.dataType).alias(f.name) for f in rows.fields]
-        (df.select(*texts, "side").write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+        (df.select(*_csv_columns(rows), "side").write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
          .partitionBy("side").csv(path))
     else:
         raise ValueError(f"unknown output format {out_format!r}; use 'parquet' or 'csv'")
@@ -187,9 +195,9 @@ def metrics_object(counts: DataFrame, excluded: list[str]) -> DataFrame:
     )
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write rows as JSON Lines in one file, keeping NULL fields as ``null``."""
-    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+def write_json(df: DataFrame, path: str, one_file: bool = True) -> None:
+    """Write rows as JSON Lines, keeping NULL fields as ``null``; in one file only if they are few."""
+    (df.coalesce(1) if one_file else df).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
