@@ -26,7 +26,7 @@ from tablediff.llm.rows import map_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words a task remembers; beyond it the memory starts afresh, which changes no result.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: White space that must be split as a whole: runs of three, or of two at the end.
 RUNS = re.compile(r"\s\s(?:\s|$)|\s$")
 
@@ -116,6 +116,7 @@ class TextEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.replay, self.split = MergeReplay(ranks), regex.compile(pattern).findall
+        self.usual = pattern == PATTERN
         self.words: dict[str, list[int]] = {}
         self.chunks: dict[str, list[int]] = {}
         gc.disable()  # nothing here forms cycles, and the collector would walk these dictionaries again and again
@@ -127,9 +128,19 @@ class TextEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + x for x in rest]] if first else [" " + x for x in rest]
 
+    def matches(self, chunk: str) -> list[str]:
+        """The chunk's matches; in the usual pattern letters with or without a space before them are one, and so is a comma or stop behind."""
+        if self.usual:
+            letters = chunk[chunk[:1] == " ":]
+            if letters.isalpha():
+                return [chunk]
+            if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+                return [chunk[:-1], chunk[-1]]
+        return self.split(chunk)
+
     def learn(self, chunks: set[str]) -> None:
-        matches = {c: self.split(c) for c in chunks}
-        new = list(set(chain.from_iterable(matches.values())) - self.words.keys())
+        matches = {c: self.matches(c) for c in chunks}
+        new = [w for w in set(chain.from_iterable(matches.values())) if w not in self.words]
         if new:
             self.words.update(zip(new, self.replay.encode([w.encode() for w in new])))
         for c, parts in matches.items():
@@ -140,7 +151,7 @@ class TextEncoder:
         if len(self.chunks) > REMEMBERED:
             self.chunks, self.words = {}, {}
         pieces = [self.pieces(t) for t in texts]
-        self.learn(set(chain.from_iterable(pieces)) - self.chunks.keys())
+        self.learn({c for c in set(chain.from_iterable(pieces)) if c not in self.chunks})
         ids = self.chunks.__getitem__
         return [list(chain.from_iterable(map(ids, p))) for p in pieces]
 
