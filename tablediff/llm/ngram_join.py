@@ -173,22 +173,3 @@ def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     dropped = others.where("drop").select(F.col("doc_id").cast(docs.schema[doc_id].dataType).alias(doc_id))
     kept = touched.join(dropped, doc_id, "left_anti").withColumn(turn, once).where((column(turn) == 1) | column(doc_id).isNull())
     return kept.select(*map(column, docs.columns)).union(rest)
-
-
-def with_digest(shingles: Callable[[str], np.ndarray]) -> Callable:
-    def compute(texts):
-        found = [shingles(t) for t in texts]
-        return [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], [s.view(np.int64) for s in found]
-
-    return compute
-
-
-def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the first document, by id, of each class of near duplicates.
-
-    Of rows that repeat an id one stays. Rows without an id all stay.
-    """
-    others = near_duplicates(docs, doc_id, text).where("doc_id != class_id").select(F.col("doc_id").cast(docs.schema[doc_id].dataType).alias(doc_id))
-    turn = free_name(docs, "turn")
-    once = F.row_number().over(Window.partitionBy(column(doc_id)).orderBy(column(doc_id)))
-    return docs.join(others, doc_id, "left_anti").withColumn(turn, once).where((column(turn) == 1) | column(doc_id).isNull()).select(*map(column, docs.columns))
