@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablediff.operators import matching
 from tablediff.operators.matching import RowSet
+from tablediff.operators.nearest import nearest
 from tablediff.operators.tally import Comparison
 
 
@@ -45,7 +46,7 @@ def surplus_row_sets(comparison: Comparison) -> tuple[RowSet, RowSet]:
     return tuple(RowSet(both.where(F.col("_side") == side).drop("_side"), names, types) for side in ("A", "B"))
 
 
-def change_report_of(comparison: Comparison, rounds=matching.DEFAULT_ROUNDS) -> DataFrame:
+def change_report_of(comparison: Comparison) -> DataFrame:
     """Both directions' change records of a comparison, one row per distinct surplus row.
 
     Both directions are matched in one computation: every surplus row is a left row of its
@@ -59,7 +60,7 @@ def change_report_of(comparison: Comparison, rounds=matching.DEFAULT_ROUNDS) ->
                   a.names, a.types)
     right = RowSet(b.df.withColumn("_part", tag).unionByName(a.df.withColumn("_part", F.lit("B_to_A"))),
                    b.names, b.types)
-    p = matching.nearest(left, right, rounds, checkpoint_inputs=False)
+    p = nearest(left, right, checkpoint_inputs=False)
     changed = matching.changed_columns_column(a.names, a.types)
     return p.select(
         F.col("_part").alias("direction"),

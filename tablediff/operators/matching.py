@@ -1,23 +1,12 @@
-"""Row analysis: pair each surplus row with its most similar row on the other side.
+"""Row analysis: pairs of surplus rows, how far apart they are and which of their cells differ.
 
 The distance of two rows is the number of positions whose cells are unequal (a Hamming
-distance over cells). For each *left* row the nearest *right* row has the smallest distance;
-ties go to the right row that sorts first by its cells in column order (ascending, NULLs
-first, NaN above all numbers, lists and structs element by element). There is no cutoff, so
-every left row gets a partner as long as the right side is not empty.
-
-Finding the nearest row without comparing every pair uses multi-index hashing (Norouzi,
-Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012):
-split the columns into ``d + 1`` groups; two rows within distance ``d`` agree on at least one
-whole group. One equi-join on (group, group digest) therefore finds *every* pair within ``d``,
-and a left row whose best candidate is within ``d`` is final, ties included.
-
-Rows left over go to a last round on single cells, prefix-filtered as in similarity joins
-(Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning",
-ICDE 2006): a row's most common cells are joined on only when no better partner can exist
-(see :func:`_prefix_round`). A left row sharing no cell with any right row is at the full
-distance from all of them, so its partner is the smallest right row overall, found by one
-aggregation. The result is exact, and no round compares pairs that share nothing.
+distance over cells). :mod:`tablediff.operators.nearest` finds each row's nearest partner.
+
+All pairs within a distance ``d`` are found by multi-index hashing (Norouzi, Punjani and
+Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012): split the columns
+into ``d + 1`` groups; two rows within distance ``d`` agree on at least one whole group, so one
+equi-join on (group, group digest) finds every such pair.
 """
 
 from __future__ import annotations
@@ -26,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +23,6 @@ from tablediff.functions.cells import cell_token, comparable, display_text
 from tablediff.operators.columns import quoted
 from tablediff.sources.fs import checkpoint_folder
 
-# Distances tried before the final single-column round. Most changed rows differ in one or two
-# cells; rows without a partner that close usually share only low-cardinality cells with any
-# row, which an intermediate round would not narrow down.
-DEFAULT_ROUNDS = (2,)
-
 
 @dataclass
 class RowSet:
@@ -49,14 +33,14 @@ class RowSet:
     types: list[T.DataType]
 
 
-def _part(rows: RowSet) -> Column:
+def part_of(rows: RowSet) -> Column:
     """The row set's part: rows are matched only with rows of the same part (0 if none)."""
     return F.col("_part") if "_part" in rows.df.columns else F.lit(0)
 
 
-def _side(rows: RowSet, prefix: str) -> DataFrame:
+def side_columns(rows: RowSet, prefix: str) -> DataFrame:
     """Prefix every cell column with ``left_`` or ``right_`` and the id with ``_l``/``_r``."""
-    part = [_part(rows).alias("_part")] if prefix == "left" else []
+    part = [part_of(rows).alias("_part")] if prefix == "left" else []
     return rows.df.select(
         *[quoted(n).alias(f"{prefix}_{n}") for n in rows.names],
         F.col("_id").alias("_lid" if prefix == "left" else "_rid"),
@@ -112,7 +96,7 @@ def _group_digests(rows: RowSet, groups, id_name: str) -> DataFrame:
                  F.sha2(F.concat(*[cell_token(quoted(n), types[n]) for n in group]), 256).alias("_h"))
         for g, group in enumerate(groups)
     ])
-    return rows.df.select(F.col("_id").alias(id_name), _part(rows).alias("_part"), F.inline(entries))
+    return rows.df.select(F.col("_id").alias(id_name), part_of(rows).alias("_part"), F.inline(entries))
 
 
 def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
@@ -128,7 +112,7 @@ def candidate_pairs(left: RowSet, right: RowSet, d: int) -> DataFrame:
     ids = (_group_digests(left, groups, "_lid")
            .join(_group_digests(right, groups, "_rid"), ["_part", "_g", "_h"])
            .select("_lid", "_rid").distinct())
-    pairs = ids.join(_side(left, "left"), "_lid").join(_side(right, "right"), "_rid")
+    pairs = ids.join(side_columns(left, "left"), "_lid").join(side_columns(right, "right"), "_rid")
     return pairs.withColumn("distance", distance_column(left.names, left.types))
 
 
@@ -158,113 +142,13 @@ def bounded_pairs(left: RowSet, right: RowSet, d: int, checkpoint_inputs: bool =
     return candidate_pairs(left, right, d).where(F.col("distance") <= d)
 
 
-def _best(pairs: DataFrame, right_names) -> DataFrame:
-    """Per left row, the candidate with the smallest (distance, right cells) and its cells."""
-    right_cols = [_rc(n).alias(f"right_{n}") for n in right_names]
-    best = F.min(F.struct(F.col("distance"), *right_cols, F.col("_rid"))).alias("_best")
-    return pairs.groupBy("_lid").agg(best).select("_lid", "_best.*")
-
-
-def _pair_best(ids: DataFrame, left: RowSet, right: RowSet) -> DataFrame:
-    """Best candidate per left row from (``_lid``, ``_rid``) candidate ids."""
-    pairs = ids.distinct().join(_side(left, "left"), "_lid").join(_side(right, "right"), "_rid")
-    return _best(pairs.withColumn("distance", distance_column(left.names, left.types)), right.names)
-
-
-def _prefix_round(left: RowSet, right: RowSet) -> DataFrame:
-    """Nearest right row of every left row sharing at least one cell with some right row.
-
-    Exact, without joining on every cell. Each left row's cells are ranked from the rarest
-    to the most common among the right rows. If the best partner found so far shares ``s``
-    cells, a right row at least as good shares at least ``s`` of the row's ``n`` cells, so
-    by the pigeonhole principle it shares one of the ``n - s + 1`` rarest. The search joins
-    the rarest half of each row's cells first, then cells up to rank ``n - 3``, and finally
-    up to rank ``n - s + 1``, each phase only for rows whose bound still allows it. The most
-    common cells (a currency, a default rate) are joined on only when nothing sharing more
-    cells exists. Left rows without any candidate are left out.
-    """
-    n = len(left.names)
-    singles = column_groups(left.names, n)
-    r_cells = _group_digests(right, singles, "_rid")
-    freq = r_cells.groupBy("_part", "_g", "_h").agg(F.count("*").alias("_f"))
-    rank = F.row_number().over(Window.partitionBy("_lid").orderBy(F.col("_f").asc(), F.col("_g").asc()))
-    l_cells = materialize(
-        _group_digests(left, singles, "_lid").join(freq, ["_part", "_g", "_h"], "left")
-        .withColumn("_f", F.coalesce("_f", F.lit(0))).withColumn("_rank", rank)
-    )
-    # per left row: cells of the best partner so far (_s) and ranks already joined (_done)
-    state = l_cells.select("_lid").distinct().select("_lid", F.lit(0).alias("_s"), F.lit(0).alias("_done"))
-    best = None
-    for limit in sorted({max(1, (n + 1) // 2), max(1, n - 3)}) + [n + 1]:
-        upto = F.least(F.lit(limit), F.lit(n + 1) - F.col("_s"))
-        cells = (l_cells.join(state, "_lid")
-                 .where((F.col("_rank") > F.col("_done")) & (F.col("_rank") <= upto)))
-        found = _pair_best(cells.join(r_cells, ["_part", "_g", "_h"]).select("_lid", "_rid"), left, right)
-        if best is not None:
-            found = found.unionByName(best)
-        cols = [F.col("distance")] + [F.col(f"right_{c}") for c in right.names] + [F.col("_rid")]
-        best = materialize(found.groupBy("_lid").agg(F.min(F.struct(*cols)).alias("_b")).select("_lid", "_b.*"))
-        # the state's plan grows by one join per phase and reads only checkpointed results
-        state = (state.join(best.select("_lid", (F.lit(n) - F.col("distance")).alias("_new")), "_lid", "left")
-                 .select("_lid", F.coalesce("_new", F.lit(0)).alias("_s"),
-                         F.greatest(F.col("_done"), F.least(F.lit(limit), F.lit(n + 1) - F.col("_s"))).alias("_done")))
-    return best
-
-
-def nearest(left: RowSet, right: RowSet, rounds=DEFAULT_ROUNDS, checkpoint_inputs: bool = True) -> DataFrame:
-    """The nearest right row of every left row.
-
-    Returns ``left_*`` and ``right_*`` cells, ``_lid``, ``_rid`` and ``distance``. An empty
-    right side gives no rows. Pass ``checkpoint_inputs=False`` for row sets already checkpointed.
-    """
-    n = len(left.names)
-    ds = sorted({d for d in rounds if 0 <= d < n - 1})
-    # Each round reads the previous round's leftovers. Writing the row sets and every
-    # round's matches to the checkpoint folder keeps each plan short (the leftovers are the
-    # row set minus the checkpointed matches) and lets a lost executor's work be redone from
-    # there instead of from the inputs.
-    if checkpoint_inputs:
-        left, right = checkpointed(left), checkpointed(right)
-    l_all = _side(left, "left")
-    remaining = left
-    found = []
-    for d in ds:
-        cand = candidate_pairs(remaining, right, d)
-        best = _best(cand, right.names)
-        final = materialize(best.where(F.col("distance") <= d))
-        found.append(final)
-        rest = remaining.df.join(final.select(F.col("_lid").alias("_id")), "_id", "left_anti")
-        remaining = RowSet(rest, left.names, left.types)
-    if n > 0:
-        last = materialize(_prefix_round(remaining, right))
-        found.append(last)
-        rest = remaining.df.join(last.select(F.col("_lid").alias("_id")), "_id", "left_anti")
-        remaining = RowSet(rest, left.names, left.types)
-    # Left rows sharing no cell with any right row: all right rows of their part are at
-    # distance n, so the partner is the part's smallest right row (one row per part).
-    r = right.df.select(_part(right).alias("_part"), *[quoted(c).alias(f"right_{c}") for c in right.names],
-                        F.col("_id").alias("_rid"))
-    smallest = r.groupBy("_part").agg(
-        F.min(F.struct(*[_rc(c).alias(f"right_{c}") for c in right.names], F.col("_rid"))).alias("_s"))
-    far = (
-        remaining.df.select(F.col("_id").alias("_lid"), _part(remaining).alias("_part"))
-        .join(F.broadcast(smallest), "_part")
-        .select("_lid", F.lit(n).alias("distance"), "_s.*")
-    )
-    found.append(far)
-    matched = reduce(lambda x, y: x.unionByName(y), found)
-    out = l_all.join(matched, "_lid")
-    cols = [_lc(c).alias(f"left_{c}") for c in left.names] + [_rc(c).alias(f"right_{c}") for c in right.names]
-    return out.select(*cols, "_lid", "_rid", F.col("distance").cast("int").alias("distance"), "_part")
-
-
 def all_pairs(left: RowSet, right: RowSet) -> DataFrame:
     """Every left row against every right row, with the 0/1 mask and the distance.
 
     The output has |left| x |right| rows by definition, so this is only for row sets whose
     sizes are known to be small, such as those the analysis threshold admits.
     """
-    pairs = _side(left, "left").crossJoin(_side(right, "right"))
+    pairs = side_columns(left, "left").crossJoin(side_columns(right, "right"))
     return pairs.withColumn("mask", mask_column(left.names, left.types)).withColumn(
         "distance", distance_column(left.names, left.types).cast("int")
     )

@@ -18,6 +18,7 @@ from tablediff.operators import matching
 from tablediff.operators.analysis import change_report_of, surplus_row_sets
 from tablediff.operators.columns import schema_report
 from tablediff.operators.tally import Comparison, compare
+from tablediff.operators.nearest import nearest
 from tablediff.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def account_changed_cells_by_column(spark: SparkSession, tables_dir: str) -> Dat
     """How often each shared column differs between legacy surplus rows and their nearest rows."""
     c = by_name(spark, tables_dir)
     left, right = surplus_row_sets(c)
-    pairs = matching.nearest(left, right, checkpoint_inputs=False)
+    pairs = nearest(left, right, checkpoint_inputs=False)
     cells = matching.cell_changes(pairs, left.names, left.types)
     return cells.groupBy("column_name").agg(F.count("*").alias("pairs"))
 

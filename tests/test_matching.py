@@ -10,6 +10,7 @@ import pytest
 from tablediff import compare
 from tablediff.operators import matching
 from tablediff.operators.analysis import change_report_of, surplus_row_set
+from tablediff.operators.nearest import common_cells, nearest, rare_candidates
 
 SCHEMA = "id int, name string, value double"
 A = [(1, "a", 3.0), (4, "b", 4.0), (3, "c", 5.0)]
@@ -73,8 +74,8 @@ def brute_force(left, right):
     return out
 
 
-@pytest.mark.parametrize("seed,rounds", [(1, (2,)), (2, (2,)), (3, ()), (4, (1, 2, 3))])
-def test_nearest_equals_brute_force(spark, seed, rounds):
+@pytest.mark.parametrize("seed,rare,most_common", [(1, 1, 10), (2, 32, 10), (3, 10**6, 10), (4, 1, 2), (5, 12, 0)])
+def test_nearest_equals_brute_force(spark, seed, rare, most_common):
     rnd = random.Random(seed)
     # small value ranges make ties, NULLs and repeated cells common
     vals = [None, 0, 1, 2]
@@ -91,7 +92,7 @@ def test_nearest_equals_brute_force(spark, seed, rounds):
         return matching.RowSet(df.withColumn("_id", F.to_json(F.struct(*names))), names,
                                [T.IntegerType()] * width)
 
-    got = matching.nearest(row_set(left), row_set(right), rounds).collect()
+    got = nearest(row_set(left), row_set(right), rare, most_common).collect()
     expected = brute_force(left, right)
     assert len(got) == len(left)
     for r in got:
@@ -123,7 +124,7 @@ def test_nearest_with_hot_cells_equals_brute_force(spark):
                                [T.IntegerType()] * width)
 
     expected = brute_force(left, right)
-    got = matching.nearest(row_set(left), row_set(right)).collect()
+    got = nearest(row_set(left), row_set(right), rare=4).collect()
     assert len(got) == len(left)
     for r in got:
         lrow = tuple(r[f"left_{n}"] for n in names)
