@@ -147,3 +147,19 @@ def test_bounded_pairs_equal_all_close_pairs(spark):
     assert got == expected
     assert matching.all_pairs(ls, rs).count() == len(left) * len(right)
     assert ls.types == [T.IntegerType()] * 4
+
+
+def test_candidates_grow_in_line_with_the_tables(spark):
+    from pyspark.sql import functions as F
+
+    def candidates(n):
+        # a tenth of the rows has no partner by number; all share a currency and one of seven branches
+        def rows(row_id, first):
+            number = F.col("id") + first
+            cells = F.array(F.concat(F.lit("n"), number), F.lit("EUR"), F.concat(F.lit("b"), number % 7))
+            return spark.range(n).select(F.lit(0).alias("_part"), F.col("id").alias(row_id), cells.alias("_codes"))
+
+        left, right = rows("_lid", 0), rows("_rank", n // 10)
+        return rare_candidates(left, right, common_cells(right, 32)).count()
+
+    assert candidates(1000) == 900 and candidates(10_000) == 9000
