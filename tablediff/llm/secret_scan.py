@@ -26,7 +26,8 @@ KINDS = ("assign", "access", "hex", "novel")
 #: Words that make a following string suspicious.
 WORDS = ("key", "secret", "token", "passw", "pwd", "credential", "auth", "bearer", "private", "signature", "cookie")
 SENSITIVE = re.compile("|".join(WORDS), re.I | re.A)
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: A long run with letters and digits. An equals sign assigns it, or pads its end.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}(?:=+(?![A-Za-z0-9+/_-]))?")
 REACH = 64
 NOVEL = 0.85
 #: Names that are common in code and settings.
@@ -69,18 +70,16 @@ def novel_spans(text: str, lower: str, known: list[tuple[int, int, int]]) -> lis
     """Incompressible strings soon after a telling word, apart from the known spans."""
     if not any(w in lower for w in WORDS):
         return []
-    found, done = [], 0
+    found = []
     taken = sorted((a, b) for a, _, b in known)
+    strings = STRING.finditer(text)
+    m = next(strings, None)
     for word in SENSITIVE.finditer(text):
-        for m in STRING.finditer(text, max(done, word.start()), word.end() + 4 * REACH):
-            if m.start() > word.end() + REACH:
-                break
-            start, end = m.start(), m.end()
-            while end < len(text) and text[end].isascii() and (text[end].isalnum() or text[end] in "+/_=-"):
-                end += 1  # the search window may have cut it
-            done = end
-            if not any(a < end and start < b for a, b in taken) and novelty(text, start, end) >= NOVEL:
+        while m and m.start() <= word.end() + REACH:
+            start, end = m.span()
+            if start >= word.start() and not any(a < end and start < b for a, b in taken) and novelty(text, start, end) >= NOVEL:
                 found.append((start, 3, end))
+            m = next(strings, None)
     return found
 
 
