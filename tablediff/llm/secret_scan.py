@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from operator import itemgetter
 
 import zstandard
@@ -28,6 +30,8 @@ WORDS = ("key", "secret", "token", "passw", "pwd", "credential", "auth", "bearer
 SENSITIVE = re.compile("|".join(WORDS), re.I | re.A)
 #: A long run with letters and digits. An equals sign assigns it, or pads its end.
 STRING = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}(?:=+(?![A-Za-z0-9+/_-]))?")
+SHORTEST = 16
+RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
 REACH = 64
 NOVEL = 0.85
 #: Names that are common in code and settings.
@@ -58,29 +62,54 @@ def base_spans(text: str, lower: str) -> list[tuple[int, int, int]]:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Bytes that text[start:end] adds to its compressed context, per character."""
-    near = text[max(0, start - 2000):start] + text[end:end + 2000]
-    words = zstandard.ZstdCompressionDict(f"{IDENTIFIERS} {near}".encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    size = lambda s: len(zstandard.ZstdCompressor(level=19, dict_data=words).compress(s.encode("utf-8", "replace")))
-    context = text[max(0, start - REACH):start]
-    return (size(context + text[start:end]) - size(context)) / (end - start)
+    """Bytes that text[start:end] adds to its compressed context, per character.
+
+    Other copies of the string are taken out of the context: a secret is no less new for being repeated.
+    """
+    own, size = text[start:end], end - start
+    before, after = text[max(0, start - 2000 - size):start], text[end:end + 2000 + size]
+    # a copy that the window cuts is left out with the window's edge
+    before = before.replace(own, " ")[size if start > 2000 + size else 0:]
+    after = after.replace(own, " ")
+    after = after[:len(after) - size] if end + 2000 + size < len(text) else after
+    words = zstandard.ZstdCompressionDict(f"{IDENTIFIERS} {before}{after}".encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    cost = lambda s: len(zstandard.ZstdCompressor(level=19, dict_data=words).compress(s.encode("utf-8", "replace")))
+    context = before[-REACH:]
+    return (cost(context + own) - cost(context)) / size
+
+
+def copies(text: str, strings: set[str]) -> list[tuple[int, int]]:
+    """Where any of the strings occurs in the text, also inside a longer run, in one pass over its long runs."""
+    sizes: dict[str, set[int]] = {}
+    for s in strings:
+        sizes.setdefault(s[:SHORTEST], set()).add(len(s))
+    found = []
+    for run in RUN.finditer(text) if strings else ():
+        at, last = run.start(), run.end() - SHORTEST
+        while at <= last:
+            fits = [n for n in sizes.get(text[at:at + SHORTEST], ()) if text[at:at + n] in strings]
+            if fits:
+                found.append((at, at + max(fits)))
+            at += max(fits, default=1)
+    return found
 
 
 def novel_spans(text: str, lower: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Incompressible strings soon after a telling word, apart from the known spans."""
+    """Every copy of the incompressible strings soon after a telling word, apart from the known spans."""
     if not any(w in lower for w in WORDS):
         return []
-    found = []
-    taken = sorted((a, b) for a, _, b in known)
+    novel: dict[str, bool] = {}
     strings = STRING.finditer(text)
     m = next(strings, None)
     for word in SENSITIVE.finditer(text):
         while m and m.start() <= word.end() + REACH:
-            start, end = m.span()
-            if start >= word.start() and not any(a < end and start < b for a, b in taken) and novelty(text, start, end) >= NOVEL:
-                found.append((start, 3, end))
+            if m.start() >= word.start() and not novel.get(m[0]):
+                novel[m[0]] = novelty(text, *m.span()) >= NOVEL
             m = next(strings, None)
-    return found
+    starts = [a for a, _, _ in known]
+    ends = list(accumulate((b for _, _, b in known), max))
+    covered = lambda a, b: (k := bisect_right(starts, a)) and ends[k - 1] >= b
+    return [(a, 3, b) for a, b in copies(text, {s for s, new in novel.items() if new}) if not covered(a, b)]
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
