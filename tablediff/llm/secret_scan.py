@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import itemgetter
 
 import zstandard
@@ -32,6 +32,10 @@ SENSITIVE = re.compile("|".join(WORDS), re.I | re.A)
 STRING = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}(?:=+(?![A-Za-z0-9+/_-]))?")
 SHORTEST = 16
 RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
+#: Keys are wrapped into lines of at least so many characters; a break may be written as an escape.
+WRAPPED = 60
+BREAK = re.compile(r"(?:\\r)?\\|\r?\n[ \t]*")
+REST = re.compile(rf"(?:{BREAK.pattern})([A-Za-z0-9+/]+=*)(?=[\s\\\"'`]|\Z)")
 REACH = 64
 NOVEL = 0.85
 #: Names that are common in code and settings.
@@ -94,22 +98,42 @@ def copies(text: str, strings: set[str]) -> list[tuple[int, int]]:
     return found
 
 
+def last_lines(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The line after two wrapped lines of equal length, which may be too short to be measured."""
+    starts, found = {a for a, _ in spans}, []
+    for (a, b), (c, d) in pairwise(spans):
+        if b - a == d - c >= WRAPPED and BREAK.fullmatch(text, b, c):
+            m = REST.match(text, d)
+            if m and m.start(1) not in starts and len(m[1]) <= d - c:
+                found.append(m.span(1))
+    return found
+
+
 def novel_spans(text: str, lower: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Every copy of the incompressible strings soon after a telling word, apart from the known spans."""
     if not any(w in lower for w in WORDS):
         return []
-    novel: dict[str, bool] = {}
+    novel: set[str] = set()
     strings = STRING.finditer(text)
-    m = next(strings, None)
+    m, reach, chance = next(strings, None), -1, -1
     for word in SENSITIVE.finditer(text):
-        while m and m.start() <= word.end() + REACH:
-            if m.start() >= word.start() and not novel.get(m[0]):
-                novel[m[0]] = novelty(text, *m.span()) >= NOVEL
+        if word.start() < chance:
+            continue
+        while m and m.start() <= max(reach, word.end() + REACH):
+            if m.start() >= word.start() or m.start() <= reach:
+                if m[0] in novel or novelty(text, *m.span()) >= NOVEL:
+                    novel.add(m[0])
+                    reach = m.end() + 2 * REACH  # to the next lines of a wrapped key, even if one of them is missed
+            elif m.end() > word.start() and len(m[0]) >= WRAPPED and novelty(text, *m.span()) >= NOVEL:
+                chance = m.end()  # a line of random characters that happens to spell the word
+                m = next(strings, None)
+                break
             m = next(strings, None)
     starts = [a for a, _, _ in known]
     ends = list(accumulate((b for _, _, b in known), max))
     covered = lambda a, b: (k := bisect_right(starts, a)) and ends[k - 1] >= b
-    return [(a, 3, b) for a, b in copies(text, {s for s, new in novel.items() if new}) if not covered(a, b)]
+    found = copies(text, novel)
+    return [(a, 3, b) for a, b in found + last_lines(text, found) if not covered(a, b)]
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
