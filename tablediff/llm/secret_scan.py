@@ -4,8 +4,8 @@ Three patterns catch assigned passwords and tokens, access keys and long hexadec
 Other secrets have no fixed form, but they stand near a telling word and resemble nothing
 around them. So each long string of letters and digits that follows such a word is compressed
 with zstandard, primed with common identifiers and the surrounding text. The bytes it adds
-to its context, per character, are its novelty: names and words of the neighbourhood cost
-little, random strings cost nearly a byte each.
+to its context, next to those of a random string of its kind, are its novelty: names and
+words of the neighbourhood cost little, other random strings cost as much.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import re
 from bisect import bisect_right
 from itertools import accumulate, pairwise
 from operator import itemgetter
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -38,6 +40,10 @@ BREAK = re.compile(r"(?:\\r)?\\|\r?\n[ \t]*")
 REST = re.compile(rf"(?:{BREAK.pattern})([A-Za-z0-9+/]+=*)(?=[\s\\\"'`]|\Z)")
 REACH = 64
 NOVEL = 0.85
+#: Hexadecimal digits, as in identifiers with hyphens, and the letters of base64.
+SIGNED = (digits + "abcdef", digits + "ABCDEF", digits + ascii_letters)
+#: Strings without signs may also be base32, or have letters of one case.
+PLAIN = (*SIGNED[:2], ascii_lowercase + "234567", ascii_uppercase + "234567", digits + ascii_lowercase, digits + ascii_uppercase, SIGNED[2])
 #: Names that are common in code and settings.
 IDENTIFIERS = (
     "account address admin access_key access_token api_key application authorization backup bearer bucket cache callback "
@@ -65,9 +71,19 @@ def base_spans(text: str, lower: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def random_like(own: str) -> str:
+    """``own`` with random letters and digits, always the same, from the smallest usual alphabet that has all of its own."""
+    used = set(filter(str.isalnum, own))
+    letters = next(a for a in (PLAIN if own.rstrip("=").isalnum() else SIGNED) if used <= set(a))
+    drawn = Random(len(own)).choices(letters, k=len(own))
+    return "".join(new if old.isalnum() else old for old, new in zip(own, drawn))
+
+
 def novelty(text: str, start: int, end: int) -> float:
-    """Bytes that text[start:end] adds to its compressed context, per character.
+    """Bytes that text[start:end] adds to its compressed context, as a share of what a random string would add.
 
+    The random string has the same length and alphabet, so that neither long strings nor small
+    alphabets, which compress well even when random, pass for known words.
     Other copies of the string are taken out of the context: a secret is no less new for being repeated.
     """
     own, size = text[start:end], end - start
@@ -79,7 +95,8 @@ def novelty(text: str, start: int, end: int) -> float:
     words = zstandard.ZstdCompressionDict(f"{IDENTIFIERS} {before}{after}".encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     cost = lambda s: len(zstandard.ZstdCompressor(level=19, dict_data=words).compress(s.encode("utf-8", "replace")))
     context = before[-REACH:]
-    return (cost(context + own) - cost(context)) / size
+    least = cost(context)
+    return (cost(context + own) - least) / max(cost(context + random_like(own)) - least, 1)
 
 
 def copies(text: str, strings: set[str]) -> list[tuple[int, int]]:
