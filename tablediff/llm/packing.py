@@ -25,7 +25,7 @@ from tablediff.llm.rows import column, keep_rows, slices
 SEQUENCE = 4096
 REMEMBERED = 200_000
 BATCH = 4096
-#: Fillings looked at before the best one found is taken.
+#: Fillings looked at before the fullest one is worked out from all sums.
 SEARCHED = 2_000
 SHARDS = 256
 
@@ -84,7 +84,7 @@ def fill(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
 
     Branch and bound: sizes are tried from the largest that fits, so the first filling is the
     best-fit one and a filling that another dominates (a piece in place of smaller ones) comes
-    later. A branch ends when its remaining pieces cannot beat the best filling.
+    later. A search that takes long without an exact filling is left to ``fullest``.
     """
     best, least, looked = [], room, 0
     stack = [(room, len(sizes), [])]
@@ -101,7 +101,27 @@ def fill(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
         most = min(left[size] - chosen.count(size), rest // size)
         if most > 0:
             stack.append((rest - size, k + 1, [*chosen, size]))
-    return best
+    return fullest(room, sizes, left) if stack and least else best
+
+
+def fullest(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
+    """What ``fill`` looks for, from the sums that the pieces can reach: slower at first, but never longer than that."""
+    fits = sizes[:bisect_right(sizes, room)]
+    sums, within = [1], (2 << room) - 1  # bit s of sums[k]: pieces of the k smallest sizes can add up to s
+    for size in fits:
+        reach, n, step = sums[-1], min(left[size], room // size), 1
+        while n > 0:
+            reach |= reach << size * min(step, n)
+            n, step = n - step, 2 * step
+        sums.append(reach & within)
+    rest, chosen = sums[-1].bit_length() - 1, []
+    for k in range(len(fits) - 1, -1, -1):
+        n = min(left[fits[k]], rest // fits[k])
+        while not sums[k] >> (rest - n * fits[k]) & 1:
+            n -= 1
+        chosen += [fits[k]] * n
+        rest -= n * fits[k]
+    return chosen
 
 
 def plan_sequences(counts: dict[int, int], length: int = SEQUENCE) -> list[tuple[int, list[int]]]:

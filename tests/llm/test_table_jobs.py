@@ -111,3 +111,18 @@ def test_packing_places_every_token_once(documents, length):
         encode = Tokenizer.from_str(json.dumps(json.load(f))).encode
     assert tokens == sum(len(encode(t or "", add_special_tokens=False).ids) + 1 for t in [*texts, texts[5]])
     assert len(sequences) <= 1.02 * tokens / length + 1
+
+
+def test_a_filling_wastes_least_even_if_the_search_is_long():
+    left = {**{s: 20 for s in range(200, 402, 2)}, 301: 1}  # only one piece has an odd length
+    own = packing.fill(3001, sorted(left), left)
+    assert sum(own) == 3001 and all(own.count(s) <= left[s] for s in own)
+    rng = random.Random(4)
+    for _ in range(200):
+        left = {s: rng.randrange(1, 4) for s in rng.sample(range(3, 60), 5)}
+        sums = {0}
+        for s, n in left.items():
+            sums = {a + k * s for a in sums for k in range(n + 1)}
+        for find in (packing.fill, packing.fullest):
+            own = find(97, sorted(left), left)
+            assert sum(own) == max(a for a in sums if a <= 97) and all(own.count(s) <= left[s] for s in own)
