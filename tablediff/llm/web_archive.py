@@ -1,8 +1,8 @@
 """A web archive that stores each payload once, addressed by its content.
 
 Record headers are kept exactly and apart from payloads, which are found by their SHA-256 digest.
-Joining both gives back every WARC record byte for byte. Reading recomputes each stored
-payload's digest, so a damaged payload is an error and never a silent change.
+Joining both gives back every WARC record byte for byte. Reading recomputes each record's
+payload digest, so a damaged payload is an error and never a silent change.
 """
 
 from __future__ import annotations
@@ -56,27 +56,25 @@ def header(revisit: Column, date: str) -> Column:
         F.lit(CRLF + HTTP))
 
 
-def stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """(digest, payload, payload_bytes, payload_digest) of every payload, its digest computed anew and checked."""
-    found = spark.read.parquet(join(folder, "payloads")).select("digest", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
-    checked = F.when(F.col("digest") == F.col("payload_digest"), F.col("payload_digest")).otherwise(
-        F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("string"))
-    return found.withColumn("payload_digest", checked)
-
-
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record, from its header and its stored payload.
+    """One row per record, put back together from its header and its stored payload.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to (the page that a
-    revisit refers to), header and payload. Columns that are not used are not read.
+    revisit refers to), header and payload. Size and digest are those of the payload in the
+    rebuilt record.
     """
     part = lambda name, value: F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1)
     page = lambda name: F.nullif(part(name, r"<urn:page:(-?\d*)>"), F.lit("")).cast("long")
     records = spark.read.parquet(join(folder, "records")).select(
         page("WARC-Record-ID").alias("page_id"), part("WARC-Payload-Digest", "sha256:([0-9a-f]+)").alias("digest"),
         part("WARC-Type", "([a-z]+)").alias("record_type"), page("WARC-Refers-To").alias("refers_to"), "header")
-    return records.join(stored_payloads(spark, folder), "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "header", "payload")
+    stored = spark.read.parquet(join(folder, "payloads")).select("digest", F.col("payload").alias("stored"))
+    record = F.concat(F.encode("header", "UTF-8"), F.col("stored"))
+    rebuilt = records.join(stored, "digest").withColumn("payload", F.substring(record, F.octet_length("header") + 1, F.octet_length("stored")))
+    found = F.sha2("payload", 256)
+    checked = F.when(F.col("digest") == found, found).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("string"))
+    return rebuilt.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), checked.alias("payload_digest"),
+                          "record_type", "refers_to", "header", "payload")
 
 
 def export_warc(spark: SparkSession, folder: str, out: str, compression: str = "gzip") -> None:

@@ -73,6 +73,9 @@ def test_archive_keeps_payloads_once_and_gives_records_back(spark, tmp_path):
         data = (html or "").encode()
         assert (bytes(rows[i].payload), rows[i].payload_bytes, rows[i].payload_digest) == (data, len(data), hashlib.sha256(data).hexdigest())
     assert "\r\nEvil" not in rows[3].header and spark.read.parquet(str(tmp_path / "a/payloads")).count() == 3
+    sizes = web_archive.read_archive(spark, str(tmp_path / "a")).select("page_id", "payload_bytes", "payload_digest")
+    joined = sizes._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")
+    assert "sha2(" in joined[0] and "sha2(" not in joined[1]  # measured on each record, not on each stored payload
     web_archive.export_warc(spark, str(tmp_path / "a"), str(tmp_path / "w"), "none")
     written = b"".join(p.read_bytes() for p in (tmp_path / "w").glob("part-*"))
     assert written.count(b"WARC/1.1\r\n") == 5 and written.count(long.encode()) == 1
