@@ -33,21 +33,3 @@ def tables():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     root = os.environ["TEST_DATA_DIR"]
     return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-
-
-def rows_of(df):
-    """Order-free multiset of a DataFrame's rows, with NaN made comparable."""
-    import math
-
-    def fix(v):
-        if isinstance(v, float) and math.isnan(v):
-            return "NaN"
-        if isinstance(v, list):
-            return tuple(fix(x) for x in v)
-        if hasattr(v, "asDict"):
-            return tuple(fix(x) for x in v)
-        if isinstance(v, dict):
-            return tuple(sorted((k, fix(x)) for k, x in v.items()))
-        return v
-
-    return sorted((tuple(fix(x) for x in r) for r in df.collect()), key=repr)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from tablediff.plans.job import analysis_status, read_differences, run_comparison
 from tablediff.sources import sinks
 

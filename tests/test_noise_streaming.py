@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from tablediff import compare
 from tablediff.operators import noise
 from tablediff.plans.ledger_noise import denoised
