@@ -11,10 +11,10 @@ first, the leftmost on ties.
 from __future__ import annotations
 
 import base64
-import gc
 import hashlib
 import heapq
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,20 +23,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from tablediff.llm.rows import map_texts
+from tablediff.llm.word_memory import WordMemory, read_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a task remembers; beyond it the memory starts afresh, which changes no result.
-REMEMBERED = 400_000
 #: White space that must be split as a whole: runs of three, or of two at the end.
 RUNS = re.compile(r"\s\s(?:\s|$)|\s$")
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ranks from a file of lines ``base64 rank``."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 class MergeReplay:
     """Encodes lists of words by the ranks of a vocabulary that holds all 256 single bytes."""
 
@@ -112,18 +105,16 @@ class MergeReplay:
 
 
 class TextEncoder:
-    """Encodes whole texts, remembering the tokens of the words met so far."""
+    """Encodes whole texts, remembering the tokens of the words met so far; ``show`` makes what is kept of a word's ids."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, show=lambda ids: ids):
         self.replay, self.split = MergeReplay(ranks), regex.compile(pattern).findall
-        self.usual = pattern == PATTERN
-        self.words: dict[str, list[int]] = {}
-        self.chunks: dict[str, list[int]] = {}
-        gc.disable()  # nothing here forms cycles, and the collector would walk these dictionaries again and again
+        self.usual, self.show = pattern == PATTERN, show
+        self.memory = WordMemory(self.learn)
 
     def pieces(self, text: str) -> list[str]:
-        """The text cut before single spaces, where no match of the pattern crosses; else its matches."""
-        if RUNS.search(text):
+        """The text cut before single spaces, where no match of the usual pattern crosses; else its matches."""
+        if not self.usual or RUNS.search(text):
             return self.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + x for x in rest]] if first else [" " + x for x in rest]
@@ -138,25 +129,37 @@ class TextEncoder:
                 return [chunk[:-1], chunk[-1]]
         return self.split(chunk)
 
-    def learn(self, chunks: set[str]) -> None:
-        matches = {c: self.matches(c) for c in chunks}
-        new = [w for w in set(chain.from_iterable(matches.values())) if w not in self.words]
-        if new:
-            self.words.update(zip(new, self.replay.encode([w.encode() for w in new])))
-        for c, parts in matches.items():
-            self.chunks[c] = self.words[parts[0]] if len(parts) == 1 else [i for p in parts for i in self.words[p]]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The token ids of each text."""
-        if len(self.chunks) > REMEMBERED:
-            self.chunks, self.words = {}, {}
+    def learn(self, chunks: list[str]) -> list:
+        matches = list(map(self.matches, chunks))
+        words = list(set(chain.from_iterable(matches)))
+        ids = dict(zip(words, self.replay.encode([w.encode() for w in words]))) if words else {}
+        return [self.show(ids[m[0]] if len(m) == 1 else [i for w in m for i in ids[w]]) for m in matches]
+
+    def encode(self, texts: list[str]) -> list[list]:
+        """What ``show`` makes of the ids of each part of each text."""
         pieces = [self.pieces(t) for t in texts]
-        self.learn({c for c in set(chain.from_iterable(pieces)) if c not in self.chunks})
-        ids = self.chunks.__getitem__
-        return [list(chain.from_iterable(map(ids, p))) for p in pieces]
+        known = self.memory.values(set().union(*pieces)).__getitem__
+        return [list(map(known, p)) for p in pieces]
+
+
+def ranks_of(lines: bytes) -> dict[bytes, int]:
+    """Token bytes and their ranks from lines ``base64 rank``."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def id_encoder(lines: bytes, pattern: str) -> TextEncoder:
+    """The encoder of this Python worker, which later tasks go on using."""
+    return TextEncoder(ranks_of(lines), pattern)
+
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.replay.tokens.__getitem__, ids))
+@lru_cache(maxsize=1)
+def digest_encoder(lines: bytes) -> TextEncoder:
+    """An encoder that keeps each word's ids as text and the bytes decoded from them."""
+    encoder = TextEncoder(ranks_of(lines))
+    tokens = encoder.replay.tokens
+    encoder.show = lambda ids: (" ".join(map(str, ids)), b"".join(map(tokens.__getitem__, ids)))
+    return encoder
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
@@ -164,18 +167,18 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str
 
     Text that looks like a special token is ordinary text.
     """
-    ranks = read_ranks(ranks_path)
+    lines = read_bytes(ranks_path)
 
     def start():
-        encoder = TextEncoder(ranks, pattern)
-        return lambda texts: [encoder.encode(texts)]
+        encoder = id_encoder(lines, pattern)
+        return lambda texts: [[list(chain.from_iterable(parts)) for parts in encoder.encode(texts)]]
 
     return map_texts(docs, text, {out: "array<int>"}, start)
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the token ids stand for (NULL ids: none)."""
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    tokens = {rank: token for token, rank in ranks_of(read_bytes(ranks_path)).items()}
     schema = docs.drop(out).withColumn(out, docs[ids].cast("string").cast("binary")).schema
 
     def run(batches):
@@ -192,17 +195,19 @@ def token_digests(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
     The ids stay in the task, so that only digests leave it. Comparing ``decoded_sha256``
     with the digest of the text proves that the tokens hold the whole text.
     """
-    ranks = read_ranks(ranks_path)
+    lines = read_bytes(ranks_path)
 
     def start():
-        encoder, names = TextEncoder(ranks), [str(i) for i in range(max(ranks.values()) + 1)]
+        encoder = digest_encoder(lines)
 
         def compute(texts):
             n, sums, decoded = [], [], []
-            for ids in encoder.encode(texts):
-                n.append(len(ids))
-                sums.append(hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
+            for parts in encoder.encode(texts):
+                ids, raw = zip(*parts) if parts else ((), ())
+                shown = " ".join(filter(None, ids))
+                n.append(shown.count(" ") + 1 if shown else 0)
+                sums.append(hashlib.sha256(shown.encode()).hexdigest())
+                decoded.append(hashlib.sha256(b"".join(raw)).hexdigest())
             return n, sums, decoded
 
         return compute

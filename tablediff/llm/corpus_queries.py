@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablediff.llm import byte_bpe, embedding_dups, language_id, ngram_join, packing, quality_classifier, quality_rules, secret_scan, web_archive
+from tablediff.llm import byte_bpe, embedding_dups, language_id, ngram_join, packing, piece_bpe, quality_classifier, quality_rules, secret_scan, web_archive
 from tablediff.llm.rows import held_out
 from tablediff.sources.fs import join, work_folder
 
@@ -65,3 +65,8 @@ def embedding_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded by the byte-level vocabulary, as digests."""
     return byte_bpe.token_digests(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded by the sentencepiece vocabulary, as digests."""
+    return piece_bpe.token_digests(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

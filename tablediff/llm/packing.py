@@ -10,7 +10,6 @@ deals them to the planned places. The plan's size depends on the sequence length
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from bisect import bisect_right
 
@@ -18,13 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablediff.llm.rows import column, keep_rows, slices
+from tablediff.llm.word_bpe import encoder_of
+from tablediff.llm.word_memory import read_bytes
 
 SEQUENCE = 4096
-REMEMBERED = 200_000
-BATCH = 4096
 #: Fillings looked at before the fullest one is worked out from all sums.
 SEARCHED = 2_000
 SHARDS = 256
@@ -36,30 +34,17 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int
     Only documents longer than a sequence are cut. Columns: doc_id, piece, start, length and
     the checksum of the ids (unsigned 32-bit, little-endian).
     """
-    with open(tokenizer, encoding="utf-8") as f:
-        vocabulary = f.read()
+    vocabulary = read_bytes(tokenizer)
     source = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encode = Tokenizer.from_str(vocabulary).encode_batch_fast
-        known: dict[str, bytes] = {}
+        encode = encoder_of(vocabulary).encode
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch, 1):
-                # no token spans a space or line break, so a text's ids are those of its parts
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
-                if len(known) > REMEMBERED:
-                    known = {}
-                parts_of = {w: parted(w) for w in set().union(*texts) if w not in known}
-                new = list({x for pair in parts_of.values() for x in pair} - known.keys())
-                for k in range(0, len(new), BATCH):
-                    own = new[k:k + BATCH]
-                    known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(own, encode(own, add_special_tokens=False)))
-                known.update((w, known[a] + known[b]) for w, (a, b) in parts_of.items() if b or a != w)
                 rows = []
-                for i, parts in zip(part.column(0).to_pylist(), texts):
-                    ids = b"".join(map(known.__getitem__, parts)) + end
+                for i, ids in zip(part.column(0).to_pylist(), encode([t or "" for t in part.column(1).to_pylist()])):
+                    ids += end
                     for k in range(0, len(ids), 4 * length):
                         own = ids[k:k + 4 * length]
                         rows.append((i, k // (4 * length), k // 4, len(own) // 4, zlib.crc32(own)))
@@ -71,14 +56,6 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int
     return source.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def parted(word: str) -> tuple[str, str]:
-    """A word and the comma or stop behind it, which the vocabulary never joins, with plain letters in
-    lower case as the vocabulary has them: far fewer words are then left to encode."""
-    cut = len(word) - (word[-1:] in (",", ".") and word[-2:-1].isalpha())
-    plain = word[:cut]
-    return plain.lower() if plain.isascii() and plain.isalpha() else plain, word[cut:]
-
-
 def fill(room: int, sizes: list[int], left: dict[int, int]) -> list[int]:
     """The filling of ``room`` that wastes least, from ``left[size]`` pieces of each of the ascending ``sizes``.
 
