@@ -15,21 +15,39 @@ NONE = np.iinfo(np.int32).max
 
 
 class PairTable:
-    """What pairs of symbols merge to, and in which order."""
+    """What pairs of symbols merge to, and in which order.
+
+    Pairs are kept by hash. One that finds its slot taken goes to its next slot, so a lookup ends at an empty slot.
+    """
 
     def __init__(self, left: np.ndarray, right: np.ndarray, rank: np.ndarray, merged: np.ndarray):
-        keys = left.astype(np.int64) << 32 | right
-        order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.rank = np.append(rank[order], NONE).astype(np.int32)
-        self.merged = np.append(merged[order], -1).astype(np.int32)
+        self.bits = max(8 * len(left), 2).bit_length()
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.values = np.full((1 << self.bits, 2), (NONE, -1), np.int32)
+        keys, values, turn = left.astype(np.int64) << 32 | right, np.stack([rank, merged], 1), 0
+        while len(keys):
+            slots = self.slots(keys, turn)
+            _, first = np.unique(slots, return_index=True)
+            first = first[self.keys[slots[first]] < 0]
+            self.keys[slots[first]], self.values[slots[first]] = keys[first], values[first]
+            keys, values, turn = np.delete(keys, first), np.delete(values, first, 0), turn + 1
+
+    def slots(self, keys: np.ndarray, turn: int) -> np.ndarray:
+        return ((keys.view(np.uint64) + np.uint64(turn)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rank, merged symbol) of each pair; the rank is NONE where the pair doesn't merge."""
         keys = left.astype(np.int64) << 32 | right
-        at = np.searchsorted(self.keys, keys)
-        found = self.keys[at] == keys
-        return np.where(found, self.rank[at], NONE), self.merged[at]
+        slots = self.slots(keys, 0)
+        held, turn = self.keys[slots], 0
+        waiting = np.flatnonzero((held != keys) & (held >= 0))
+        while len(waiting):
+            turn += 1
+            slots[waiting] = self.slots(keys[waiting], turn)
+            held = self.keys[slots[waiting]]
+            waiting = waiting[(held != keys[waiting]) & (held >= 0)]
+        found = self.values[slots]  # an empty slot holds (NONE, -1)
+        return found[:, 0], found[:, 1]
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, pairs: PairTable) -> tuple[np.ndarray, np.ndarray]:

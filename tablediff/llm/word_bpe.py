@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 from functools import lru_cache
 
@@ -23,8 +24,9 @@ from tablediff.llm.word_memory import WordMemory
 #: Split pattern and normalisation of the vocabularies whose texts can be cut into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMALIZED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
-#: Letters of which each stays one letter in lower case, then ASCII punctuation.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įıĴ-ňŊ-ž]*)([!-/:-@\[-`{-~]*)")
+#: Letters of which each stays one letter in lower case, and the ASCII signs that may follow them.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-įıĴ-ňŊ-ž]+")
+SIGNS = string.punctuation
 BATCH = 4096
 
 
@@ -66,12 +68,13 @@ class WordEncoder:
         return made
 
     def compute(self, words: list[str]) -> list[bytes]:
-        found = [PLAIN.fullmatch(w) for w in words]
-        parts = [m.groups() if m else ("", w) for w, m in zip(words, found)]
-        letters = list({a for a, _ in parts if a})
-        others = list({b for _, b in parts if b})
-        ids = dict(zip(letters, self.merged(letters))) | dict(zip(others, self.whole(others))) | {"": b""}
-        return [ids[a] + ids[b] for a, b in parts]
+        letters = [w.rstrip(SIGNS) for w in words]
+        plain = [bool(a) and (a.isascii() and a.isalpha() or PLAIN.fullmatch(a) is not None) for a in letters]
+        rest = [w[len(a):] if p else w for w, a, p in zip(words, letters, plain)]
+        others = list(set(rest))
+        ids = dict(zip(others, self.whole(others)))
+        ahead = iter(self.merged([a for a, p in zip(letters, plain) if p]))
+        return [next(ahead) + ids[r] if p else ids[r] for p, r in zip(plain, rest)]
 
     def merged(self, words: list[str]) -> list[bytes]:
         """The ids of words of plain letters."""
