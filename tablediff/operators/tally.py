@@ -32,6 +32,7 @@ from tablediff.operators.columns import Layout, align, exclude_columns, keyed
 COPY_CHUNK = 10_000
 
 SIDES = ("A", "B")
+FINGERPRINT = "row_fingerprint"
 
 
 def expand_copies(df: DataFrame, count: str, spread_by: list[str]) -> DataFrame:
@@ -219,11 +220,27 @@ class Comparison:
             cols = cols + [fp.alias("row_fingerprint")]
         return d.select(*cols, F.col("_s").cast("long").alias("surplus"))
 
-    def surplus_rows(self, side: str, union: bool = False) -> DataFrame:
+    def surplus_rows(self, side: str, union: bool = False, with_fingerprint: bool = False) -> DataFrame:
         """A side's surplus rows, one row per surplus copy, with the side's own schema."""
         d = self._distinct_surplus_keyed(side)
         spread = [c for c in d.columns if c.startswith("_k") or c == "_fp"][:8]
-        return expand_copies(d, "_s", spread).select(*self._side_columns(side, union))
+        marks = self._fingerprint_mark(d) if with_fingerprint else []
+        return expand_copies(d.withColumns(dict(marks)), "_s", spread).select(
+            *self._side_columns(side, union), *[F.col(name).alias(FINGERPRINT) for name, _ in marks])
+
+    def _fingerprint_mark(self, d: DataFrame) -> list[tuple[str, Column]]:
+        """The fingerprint of each tally row under a name of its own, computed once for all copies."""
+        if FINGERPRINT in self.layout.names:
+            raise ValueError(f"the inputs have a column named {FINGERPRINT}; exclude or rename it")
+        return [("_mark", F.col("_fp") if "_fp" in d.columns else self.fingerprint_column())]
+
+    @property
+    def side_name(self) -> str:
+        """The name of the column that tells a surplus row's side: ``side``, or that with underscores if taken."""
+        name, taken = "side", {n.lower() for n in self.layout.names}
+        while name in taken:
+            name += "_"
+        return name
 
     def surplus_both_sides(self) -> DataFrame:
         """Tally rows with any surplus, tagged with the side holding it and its size ``_s``.
@@ -246,24 +263,29 @@ class Comparison:
                 out.append(F.col(c.key).alias(c.name))
         return out
 
-    def diff_rows(self) -> DataFrame:
-        """Both sides' surplus rows in one table, tagged ``side`` 'A' or 'B'."""
+    def diff_rows(self, with_fingerprint: bool = False) -> DataFrame:
+        """Both sides' surplus rows in one table, tagged 'A' or 'B' in the first column (``side_name``).
+
+        ``with_fingerprint`` adds ``row_fingerprint``, by which change records name their rows.
+        """
         if self.strategy != "values":
-            parts = [self.surplus_rows(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES]
+            parts = [self.surplus_rows(s, union=True, with_fingerprint=with_fingerprint).select(F.lit(s).alias(self.side_name), "*") for s in SIDES]
             return parts[0].unionByName(parts[1])
         d = self.surplus_both_sides()
+        marks = self._fingerprint_mark(d) if with_fingerprint else []
         spread = ["_side"] + self.layout.keys[:8]
-        return expand_copies(d, "_s", spread).select(F.col("_side").alias("side"), *self.union_columns())
+        return expand_copies(d.withColumns(dict(marks)), "_s", spread).select(
+            F.col("_side").alias(self.side_name), *self.union_columns(), *[F.col(name).alias(FINGERPRINT) for name, _ in marks])
 
     def distinct_diff_rows(self) -> DataFrame:
         """One row per side and distinct surplus row, with its ``surplus``."""
         if self.strategy != "values":
             parts = [
-                self.distinct_surplus(s, union=True).select(F.lit(s).alias("side"), "*") for s in SIDES
+                self.distinct_surplus(s, union=True).select(F.lit(s).alias(self.side_name), "*") for s in SIDES
             ]
             return parts[0].unionByName(parts[1])
         d = self.surplus_both_sides()
-        return d.select(F.col("_side").alias("side"), *self.union_columns(),
+        return d.select(F.col("_side").alias(self.side_name), *self.union_columns(),
                         F.col("_s").cast("long").alias("surplus"))
 
     def fingerprint_surplus(self) -> DataFrame:

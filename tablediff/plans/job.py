@@ -6,7 +6,11 @@ Outputs under the output folder:
   Parquet or lossless CSV;
 * ``metrics.json``: one JSON object with groups ``A``, ``B`` and ``general``;
 * ``analysis.json``: whether row analysis ran, or why it was skipped;
-* ``A_to_B_changes.json``, ``B_to_A_changes.json``: change records, when analysis ran.
+* ``A_to_B_changes.json``, ``B_to_A_changes.json``: change records, when analysis ran;
+* ``layout.json``: how the columns of both inputs line up, when they are matched by name.
+
+With ``fingerprints`` the difference rows carry ``row_fingerprint``, by which change records name
+the rows they are about.
 
 When both inputs share one schema, a single Spark job computes the tally, writes both
 difference folders and collects the metrics' counts on the way (``Dataset.observe``), so the
@@ -32,6 +36,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablediff.operators.columns import schema_report
 from tablediff.operators.tally import Comparison, compare
 from tablediff.operators.analysis import change_report_of
 from tablediff.operators.matching import materialize
@@ -45,6 +50,15 @@ COMPLETE = "_COMPLETE"
 FORMATS = ("parquet", "csv")
 DIFF_MODES = ("None", "Row")
 
+
+class InputMissing(ValueError):
+    """An input of a run does not exist."""
+
+
+class OutputExists(ValueError):
+    """The output folder of a run exists already."""
+
+
 class StopRequested(Exception):
     """Raised when a run was asked to stop after a given step."""
 
@@ -84,10 +98,10 @@ def analysis_status(surplus_a, surplus_b, requested: bool, threshold: int | None
     )
 
 
-def request_token(spark, input_a, input_b, out, out_format, diff, exclude, threshold, strategy) -> str:
+def request_token(spark, input_a, input_b, out, *options) -> str:
     """A name for this request on these very files: parts written from older inputs are never taken up."""
     files = [fs.file_states(spark, p) for p in (input_a, input_b)]
-    payload = json.dumps([files, input_a, input_b, out, out_format, diff, list(exclude), threshold, strategy])
+    payload = json.dumps([files, input_a, input_b, out, *options])
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:16]
 
 
@@ -96,12 +110,12 @@ def staging_folder(out: str, token: str) -> str:
     return f"{parent}/.{name}.staging-{token}"
 
 
-def _completed(spark: SparkSession, staging: str, part: str) -> str | None:
+def _completed(spark: SparkSession, staging: str, part: str, side_name: str) -> str | None:
     """A completely written copy of ``part`` left in the staging folder, if any."""
     for name in sorted(fs.list_names(spark, fs.join(staging, "parts"))):
         if name.startswith(part + "@"):
             p = fs.join(staging, "parts", name)
-            sides = [fs.join(p, "side=A"), fs.join(p, "side=B")] if part == "differences" else []
+            sides = [fs.join(p, f"{side_name}={side}") for side in "AB"] if part == "differences" else []
             if fs.exists(spark, fs.join(p, COMPLETE)) and all(fs.exists(spark, x) for x in sides):
                 return p
     for name in sorted(fs.list_names(spark, staging)):
@@ -115,11 +129,11 @@ def _completed(spark: SparkSession, staging: str, part: str) -> str | None:
 def validate(spark: SparkSession, input_a: str, input_b: str, out: str) -> None:
     """Fail, naming the path, if an input is missing or the output already exists."""
     if not fs.exists(spark, input_a):
-        raise ValueError(f"Input {input_a} does not exist")
+        raise InputMissing(f"Input {input_a} does not exist")
     if not fs.exists(spark, input_b):
-        raise ValueError(f"Input {input_b} does not exist")
+        raise InputMissing(f"Input {input_b} does not exist")
     if fs.exists(spark, out):
-        raise ValueError(f"Output {out} already exists")
+        raise OutputExists(f"Output {out} already exists")
 
 
 def run_comparison(
@@ -133,11 +147,14 @@ def run_comparison(
     threshold: int | None = None,
     strategy: str = "values",
     stop_after: str | None = None,
+    by: str = "position",
+    fingerprints: bool = False,
 ) -> JobResult:
     """Run the whole comparison of the Parquet inputs ``input_a`` and ``input_b``.
 
     ``out_format`` is ``parquet`` or ``csv``; ``diff="Row"`` asks for row analysis, which
-    runs only if both sides have surplus rows, and no more than ``threshold`` if one is given. ``stop_after``
+    runs only if both sides have surplus rows, and no more than ``threshold`` if one is given. ``by="name"``
+    compares the columns that both inputs have. ``stop_after``
     names a part after which the run stops without publishing (to stage work early); calling
     again with the same arguments finishes it.
     """
@@ -147,15 +164,17 @@ def run_comparison(
         raise ValueError(f"unknown analysis mode {diff!r}")
     exclude = list(exclude or [])
     validate(spark, input_a, input_b, out)
-    token = request_token(spark, input_a, input_b, out, out_format, diff, exclude, threshold, strategy)
+    token = request_token(spark, input_a, input_b, out, out_format, diff, exclude, threshold, strategy, by, fingerprints)
     staging = staging_folder(out, token)
     attempt = uuid.uuid4().hex[:8]
     fs.mkdirs(spark, fs.join(staging, "parts"))
 
     comparison = compare(read_parquet(spark, input_a), read_parquet(spark, input_b),
-                         exclude=exclude, strategy=strategy)
+                         exclude=exclude, by=by, strategy=strategy)
     if not comparison.width_a or not comparison.width_b:
         raise ValueError("every column is excluded; nothing is left to compare")
+    if not comparison.layout.columns:
+        raise ValueError("the inputs have no column in common")
     # With one schema on both sides, a single job writes both difference folders and
     # collects the counts on the way; otherwise the tally is kept for three actions.
     one_pass = strategy == "values" and comparison.shares_schema()
@@ -167,7 +186,7 @@ def run_comparison(
     observed: dict = {}
 
     def stage(part: str, write) -> None:
-        found = _completed(spark, staging, part)
+        found = _completed(spark, staging, part, comparison.side_name)
         if found:
             done[part] = found
             reused.append(part)
@@ -182,15 +201,15 @@ def run_comparison(
     def write_both(path: str) -> None:
         observation = Observation("tablediff_counts")
         comparison.observe_counts(observation)
-        sinks.write_differences_by_side(spark, comparison.diff_rows(), path, out_format)
+        sinks.write_differences_by_side(spark, comparison.diff_rows(fingerprints), path, out_format)
         observed.update(observation.get)
 
     try:
         if one_pass:
             stage("differences", write_both)
             both = done.pop("differences")
-            done["inputA_differences"] = fs.join(both, "side=A")
-            done["inputB_differences"] = fs.join(both, "side=B")
+            done["inputA_differences"] = fs.join(both, f"{comparison.side_name}=A")
+            done["inputB_differences"] = fs.join(both, f"{comparison.side_name}=B")
             if "differences" in reused:
                 reused[reused.index("differences"):reused.index("differences") + 1] = [
                     "inputA_differences", "inputB_differences"]
@@ -198,9 +217,9 @@ def run_comparison(
                 raise StopRequested(stop_after)
         else:
             stage("inputA_differences", lambda p: sinks.write_differences(
-                spark, comparison.surplus_rows("A"), p, out_format))
+                spark, comparison.surplus_rows("A", with_fingerprint=fingerprints), p, out_format))
             stage("inputB_differences", lambda p: sinks.write_differences(
-                spark, comparison.surplus_rows("B"), p, out_format))
+                spark, comparison.surplus_rows("B", with_fingerprint=fingerprints), p, out_format))
         counts_row = _counts_row(comparison, observed)
         counts = spark.createDataFrame([counts_row], comparison.counts().schema)
         stage("metrics.json", lambda p: sinks.write_json(sinks.metrics_object(counts, exclude), p))
@@ -216,6 +235,8 @@ def run_comparison(
                     sinks.change_records(report.where(F.col("direction") == d)), p, one_file=False))
         else:
             log.info("Row analysis skipped: %s", status)
+        if by == "name":
+            stage("layout.json", lambda p: sinks.write_json(schema_report(spark, comparison.a, comparison.b), p))
         publish = fs.join(staging, f"publish-{attempt}")
         fs.mkdirs(spark, publish)
         for part, path in done.items():
@@ -241,7 +262,10 @@ def _counts_row(comparison: Comparison, observed: dict) -> dict:
 
 
 def read_differences(spark: SparkSession, out: str, out_format: str = "parquet") -> DataFrame:
-    """Both written difference folders as one table tagged with ``side``."""
+    """Both written difference folders as one table, tagged as ``Comparison.diff_rows`` does."""
     a = sinks.read_differences(spark, fs.join(out, "inputA_differences"), out_format)
     b = sinks.read_differences(spark, fs.join(out, "inputB_differences"), out_format)
-    return a.select(F.lit("A").alias("side"), "*").unionByName(b.select(F.lit("B").alias("side"), "*"))
+    name = "side"
+    while name in {c.lower() for c in a.columns}:
+        name += "_"
+    return a.select(F.lit("A").alias(name), "*").unionByName(b.select(F.lit("B").alias(name), "*"))

@@ -111,23 +111,24 @@ def write_differences(spark: SparkSession, df: DataFrame, path: str, out_format:
 
 def write_differences_by_side(spark: SparkSession, df: DataFrame, path: str, out_format: str,
                               sides=("A", "B")) -> None:
-    """Write rows tagged with ``side`` in one job, one folder ``side=<S>`` per side.
+    """Write rows whose first column tells their side in one job, one folder per side.
 
-    The ``side`` column becomes the folder name. A side without rows still gets a folder
-    holding the schema, so every side reads back as a table.
+    The folder is named after the column and the side, such as ``side=A``. A side without rows
+    still gets a folder holding the schema, so every side reads back as a table.
     """
+    side_name = df.columns[0]
     if fs.exists(spark, path):
         raise FileExistsError(f"Output {path} already exists")
-    rows = df.drop("side").schema
+    rows = df.drop(side_name).schema
     if out_format == "parquet":
-        df.write.mode("errorifexists").partitionBy("side").parquet(path)
+        df.write.mode("errorifexists").partitionBy(side_name).parquet(path)
     elif out_format == "csv":
-        (df.select(*_csv_columns(rows), "side").write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
-         .partitionBy("side").csv(path))
+        (df.select(*_csv_columns(rows), side_name).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+         .partitionBy(side_name).csv(path))
     else:
         raise ValueError(f"unknown output format {out_format!r}; use 'parquet' or 'csv'")
     for side in sides:
-        folder = fs.join(path, f"side={side}")
+        folder = fs.join(path, f"{side_name}={side}")
         if not fs.exists(spark, folder):
             empty = spark.createDataFrame([], rows)
             if out_format == "parquet":

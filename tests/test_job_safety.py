@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablediff.plans.command_line import run_arguments
+from tablediff.plans.command_line import launch
 from tablediff.plans.job import read_differences, run_comparison
 from tablediff.sources import sinks
 
@@ -34,11 +37,41 @@ def test_excluding_every_column_is_an_error(spark, inputs):
         run_comparison(spark, *inputs, exclude=["id", "x"])
 
 
-def test_command_line(spark, inputs):
+def test_launches_end_with_their_outcome(spark, inputs, tmp_path):
     a, b, out = inputs
-    with pytest.raises(ValueError, match="format must be"):
-        run_arguments(spark, ["--inputA", a, "--inputB", b, "-o", out, "-f", "json"])
-    assert run_arguments(spark, ["--inputA", a, "--inputB", b, "-o", out, "-e", "x"]).counts["surplus_a"] == 5
+    args = ["--inputA", a, "--inputB", b, "-o", out]
+    assert launch(spark, [*args, "-f", "json"]).outcome == "invalid arguments"
+    assert launch(spark, [*args[:3], b + "x", *args[4:]]).outcome == "input missing"
+    assert sorted(os.listdir(tmp_path)) == sorted(os.path.basename(p) for p in (a, b))
+    # names are taken as written: " x" is no column
+    done = launch(spark, [*args, "-e", " x", "-d", "Row"])
+    assert (done.outcome, done.result.status) == ("done", "run") and done.result.comparison.layout.names == ["id", "x"]
+    assert launch(spark, args).outcome == "output exists"
+
+
+def test_launches_analyse_no_more_rows_than_the_setting(spark, inputs):
+    a, b, out = inputs
+    spark.conf.set("spark.tablediff.threshold", "1")
+    try:
+        assert launch(spark, ["--inputA", a, "--inputB", b, "-o", out, "-d", "Row"]).result.status == "over_threshold"
+    finally:
+        spark.conf.unset("spark.tablediff.threshold")
+
+
+def test_the_start_script_runs_by_itself(inputs, tmp_path):
+    a, b, out = inputs
+    script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "compare_tables.py")
+    run = lambda *args: subprocess.run([sys.executable, script, *args], cwd=tmp_path, env={**os.environ, "SPARK_LOCAL_DIRS": str(tmp_path)}, timeout=300).returncode
+    assert run("--inputA", a, "--inputB", b, "--out", out) == 0 and os.path.isdir(os.path.join(out, "metrics.json"))
+    assert run("--inputA", a, "--inputB", b) == 2
+
+
+def test_columns_may_be_named_like_those_of_the_outputs(spark, tmp_path):
+    a, b, out = (str(tmp_path / n) for n in ("a", "b", "out"))
+    spark.createDataFrame([(1, "x"), (2, "y")], "side int, surplus string").write.parquet(a)
+    spark.createDataFrame([(1, "x"), (3, "z")], "side int, surplus string").write.parquet(b)
+    run_comparison(spark, a, b, out)
+    assert sorted(map(tuple, read_differences(spark, out).collect())) == [("A", 2, "y"), ("B", 3, "z")]
 
 
 def test_csv_keeps_lone_nulls_and_nested_microseconds(spark, tmp_path):
