@@ -3,9 +3,9 @@
 Two runs of a deterministic job on the same input should hold the same multiset of values
 in every column. Columns whose multisets differ (run ids, load timestamps, sequence numbers)
 are *noise*: comparing them would report every row as changed. They are found without any
-key by unpivoting each row into (column, cell) pairs and tallying those pairs per run: one
-shuffle for all columns, with duplicates combined in each task first, so a column holding
-one value in every row (a run id) costs one record per task.
+key by a checksum of each column that doesn't depend on the row order. How many values differ is
+then counted for those columns only: rows are unpivoted into (column, cell) pairs and tallied per
+run, with duplicates combined in each task first.
 
 Cells are compared through their canonical text (see :mod:`tablediff.functions.cells`), so
 the equality is the one used everywhere else: NULL is a value of its own, NaN equals NaN and
@@ -14,7 +14,7 @@ the equality is the one used everywhere else: NULL is a value of its own, NaN eq
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablediff.functions.cells import cell_token, fingerprint
@@ -52,27 +52,61 @@ def column_value_surplus(run1: DataFrame, run2: DataFrame, columns=None, by=())
                              "surplus_1", "surplus_2", "rows_1", "rows_2")
 
 
+def bag_sums(token: Column, weight: Column, parts: int = 6) -> list[Column]:
+    """Sums of a cell text's hash parts that are 0 if the texts with weight 1 are those with weight -1, copies counted.
+
+    Row order doesn't matter. Six parts make 126 bits, so other texts are as good as never taken for equal.
+    """
+    hashes = [F.xxhash64(F.lit(seed), token) for seed in range((parts + 2) // 3)]
+    return [F.sum(weight * F.shiftrightunsigned(hashes[k // 3], 21 * (k % 3)).bitwiseAND(F.lit((1 << 21) - 1))) for k in range(parts)]
+
+
+def differing_columns(run1: DataFrame, run2: DataFrame) -> list[str]:
+    """The columns of run 1, in table order, whose values differ between the runs as a multiset.
+
+    Both runs are read once and only sums leave a task. Fails if the runs have different row counts:
+    then every column would look noisy and nothing could be learnt.
+    """
+    fields = run1.schema.fields
+    token = lambda df, one: df.select(*[cell_token(quoted(f.name), f.dataType).alias(f"_t{i}") for i, f in enumerate(df.select(*[quoted(g.name) for g in fields]).schema.fields)],
+                                      F.lit(one).cast("long").alias("_weight"))
+    sums = [F.array(*bag_sums(F.col(f"_t{i}"), F.col("_weight"))).alias(f"_s{i}") for i in range(len(fields))]
+    found = token(run1, 1).unionByName(token(run2, -1)).agg(F.sum("_weight").alias("_rows"), *sums).first()
+    if found["_rows"]:
+        raise ValueError("the two runs have different row counts; noise columns cannot be learnt")
+    return [f.name for i, f in enumerate(fields) if any(found[f"_s{i}"])]
+
+
 def noise_columns(run1: DataFrame, run2: DataFrame) -> DataFrame:
     """One row per column of run 1: its surplus values each way and whether it is noise.
 
-    Fails when it runs if the two runs have different row counts: then every column would
-    look noisy and nothing could be learnt.
+    Values are counted, and so shuffled, for the columns that differ only. Fails if the two runs have
+    different row counts.
     """
-    per = column_value_surplus(run1, run2)
-    check = F.when(
-        F.col("rows_1") != F.col("rows_2"),
-        F.raise_error(F.lit("the two runs have different row counts; noise columns cannot be learnt")),
-    )
-    return per.select(
-        "column_position", "column_name", "surplus_1", "surplus_2",
-        F.coalesce(check.cast("boolean"), (F.col("surplus_1") + F.col("surplus_2")) > 0).alias("is_noise"),
-    )
+    names = differing_columns(run1, run2)
+    every = run1.sparkSession.createDataFrame([(i + 1, n) for i, n in enumerate(run1.columns)], "column_position int, column_name string")
+    per = column_value_surplus(run1, run2, names).select("column_name", "surplus_1", "surplus_2") if names else every.select("column_name", *[F.lit(0).cast("long").alias(c) for c in ("surplus_1", "surplus_2")]).limit(0)
+    surplus = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("surplus_1", "surplus_2")]
+    return every.join(F.broadcast(per), "column_name", "left").select("column_position", "column_name", *surplus, F.col("surplus_1").isNotNull().alias("is_noise"))
 
 
 def noise_column_names(run1: DataFrame, run2: DataFrame) -> list[str]:
-    """The noise columns in table order. Only these names come back to the driver."""
-    rows = noise_columns(run1, run2).where("is_noise").select("column_position", "column_name").collect()
-    return [r.column_name for r in sorted(rows)]
+    """The noise columns in table order."""
+    return differing_columns(run1, run2)
+
+
+def noise_by_group(run1: DataFrame, run2: DataFrame, keys: list[str]) -> list[str]:
+    """The columns that differ within a group of rows, told by ``keys``, of which both runs have equally many.
+
+    This also finds values that are only dealt out to other rows, such as sequence numbers, and isn't
+    misled by groups that one run lacks.
+    """
+    fields = [f for f in run1.schema.fields if f.name not in keys]
+    weighted = lambda df, one: df.select(*map(quoted, keys), *[quoted(f.name) for f in fields], F.lit(one).cast("long").alias("_weight"))
+    sums = [bag_sums(cell_token(quoted(f.name), f.dataType), F.col("_weight"), 1)[0].alias(f"_s{i}") for i, f in enumerate(fields)]
+    groups = weighted(run1, 1).unionByName(weighted(run2, -1)).groupBy(*map(quoted, keys)).agg(F.sum("_weight").alias("_rows"), *sums)
+    found = groups.where("_rows = 0").agg(F.lit(1).alias("_one"), *[F.bool_or(F.col(f"_s{i}") != 0).alias(f"_s{i}") for i in range(len(fields))]).first()
+    return [f.name for i, f in enumerate(fields) if found[f"_s{i}"]]
 
 
 def permuted_columns(run1: DataFrame, run2: DataFrame, noise: list[str]) -> DataFrame:
