@@ -25,12 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablediff.functions.cells import cell_token, fingerprint
-from tablediff.operators.columns import Layout, align, exclude_columns, keyed
+from tablediff.operators.columns import Layout, align, exclude_columns, keyed, quoted
+from tablediff.operators.matching import materialize
+from tablediff.operators.noise import bag_sums
 
 # Surplus copies of one distinct row are written out in chunks of at most this many rows,
 # and chunks are spread over tasks, so a row repeated very often never lands in one task.
 COPY_CHUNK = 10_000
 
+# Columns after which the rows left by a search are written, so that it can end early.
+STAGE = 4
+
 SIDES = ("A", "B")
 FINGERPRINT = "row_fingerprint"
 
@@ -309,25 +314,28 @@ class Comparison:
     def unshared_value_rows(self) -> DataFrame:
         """A's rows (copies kept) none of whose cells occurs in the same column of a common row.
 
-        Stricter than removing the common rows: a row sharing only one cell with any common
-        row is dropped. Each distinct row of A is unpivoted into (position, cell text) pairs
-        once; the pairs of rows B also holds are the common cells, and one semi join finds
-        every row sharing one. The answer is read from A itself with an anti join on the
-        row fingerprint, so copies and exact values come straight from the input.
+        Stricter than removing the common rows: a row sharing only one cell with any common row is
+        dropped. Columns are looked at one after the other, those with few common values first, so that
+        most rows are gone before any long text is compared, and texts meet as digests. The tally is
+        written to the checkpoint folder once, which reads each input once.
         """
         if self.strategy != "values":
             raise ValueError("unshared value rows need the values strategy")
         types = self.key_types()
-        pairs = F.array(*[
-            F.struct(F.lit(c.position).alias("_pos"), cell_token(F.col(c.key), types[c.key]).alias("_cell"))
-            for c in self.layout.columns
-        ])
-        cells = self.tally().where(F.col("_ca") > 0).select(
-            self.fingerprint_column().alias("_fp"), (F.col("_cb") > 0).alias("_common"), F.inline(pairs))
-        common = cells.where("_common").select("_pos", "_cell").distinct()
-        shared = cells.join(common, ["_pos", "_cell"], "left_semi").select("_fp")
-        rows = self._keyed("A").withColumn("_fp", self.fingerprint_column())
-        return rows.join(shared, "_fp", "left_anti").select(*self._side_columns("A", union=True))
+        tally = materialize(self.tally())
+        common = tally.where("_ca > 0 and _cb > 0")
+        rows = tally.where("_ca > 0 and _cb = 0")
+        tokens = {c.key: cell_token(F.col(c.key), types[c.key]) for c in self.layout.columns}
+        if tokens:
+            values = common.agg(*[F.approx_count_distinct(F.xxhash64(t)).alias(k) for k, t in tokens.items()]).first().asDict()
+            for n, key in enumerate(sorted(tokens, key=values.get), 1):
+                digest = F.sha2(tokens[key], 256)
+                rows = rows.withColumn("_cell", digest).join(common.select(digest.alias("_cell")).distinct(), "_cell", "left_anti").drop("_cell")
+                if n % STAGE == 0 and n < len(tokens):
+                    rows = materialize(rows)
+                    if rows.isEmpty():
+                        break
+        return expand_copies(rows, "_ca", self.layout.keys[:8]).select(*self._side_columns("A", union=True))
 
     def copies(self) -> DataFrame:
         """Every distinct row with its copy counts ``copies_a`` and ``copies_b``."""
@@ -436,4 +444,28 @@ def compare(
     return Comparison(a2, b2, layout, strategy, list(exclude or []), ua, ub)
 
 
-__all__ = ["Comparison", "compare", "counts_under_exclusions", "expand_copies", "percent_of", "COPY_CHUNK"]
+def compare_buckets(a: DataFrame, b: DataFrame, bucket: str, exclude=()) -> Comparison:
+    """The comparison of the rows in those buckets only that differ, for tables that are nearly equal.
+
+    A bucket is a value of the column ``bucket`` (a date, an account) that both tables have under that name
+    and at the same position. A first pass gives each bucket a checksum per side that doesn't depend on the row order
+    (126 bits), and only rows of unequal buckets are then shuffled and compared cell by cell. Surplus rows
+    are those of :func:`compare`; row counts leave out the equal buckets. It pays if differences
+    are few or lie close together, as both tables are read twice.
+    """
+    a, _ = exclude_columns(a, exclude, "A")
+    b, _ = exclude_columns(b, exclude, "B")
+    whole = compare(a, b)
+    column = next((c for c in whole.layout.columns if c.name_a == c.name_b == bucket), None)
+    if column is None or column.as_text:
+        raise ValueError(f"column {bucket} must stand at the same position, with the same type, in both tables")
+    types = whole.key_types()
+    row = F.concat(*[cell_token(F.col(c.key), types[c.key]) for c in whole.layout.columns])
+    weighed = lambda side, one: whole._keyed(side).select(F.col(column.key).alias("_bucket"), row.alias("_row"), F.lit(one).cast("long").alias("_weight"))
+    sums = weighed("A", 1).unionByName(weighed("B", -1)).groupBy("_bucket").agg(F.array(*bag_sums(F.col("_row"), F.col("_weight"))).alias("_sums"))
+    unequal = materialize(sums.where(F.exists("_sums", lambda s: s != 0) | F.lit(whole.width_a != whole.width_b)).select("_bucket"))
+    kept = [df.join(unequal, quoted(bucket).eqNullSafe(F.col("_bucket")), "left_semi") for df in (a, b)]
+    return compare(*kept)
+
+
+__all__ = ["Comparison", "compare", "compare_buckets", "counts_under_exclusions", "expand_copies", "percent_of", "COPY_CHUNK"]

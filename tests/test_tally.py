@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from tablediff import compare
+from tablediff.operators.tally import compare_buckets
 
 SCHEMA = "id int, value string"
 
@@ -254,3 +255,26 @@ def test_unshared_value_rows_against_python(spark):
     c = compare(spark.createDataFrame(a, "x int, y string, z int"), spark.createDataFrame(b, "x int, y string, z int"))
     got = sorted((tuple(r) for r in c.unshared_value_rows().collect()), key=repr)
     assert got == expected and len(expected) > 0
+
+
+def test_unequal_buckets_hold_all_differences(spark):
+    schema = "day string, id int, x double"
+    a = [("mon", 1, 0.0), ("mon", 1, 0.0), ("tue", 2, float("nan")), (None, 3, None), (None, 3, None), ("thu", 5, 1.0)]
+    b = [("mon", 1, -0.0), ("mon", 1, 0.0), ("tue", 2, float("nan")), (None, 3, None), ("wed", 4, 1.0), ("thu", 6, 1.0)]
+    x, y = spark.createDataFrame(a, schema), spark.createDataFrame(b, schema)
+    found = compare_buckets(x, y, "day")
+    assert rows_of(found.diff_rows()) == rows_of(compare(x, y).diff_rows())
+    assert sorted(r.day or "" for r in found.a.collect()) == ["", "", "thu"]  # equal days are left out
+    assert rows_of(compare_buckets(x, y, "id", exclude=["day"]).diff_rows()) == rows_of(compare(x, y, exclude=["day"]).diff_rows())
+
+
+def test_rows_without_any_shared_value(spark):
+    columns = [f"c{i}" for i in range(10)]
+    rows = lambda *found: spark.createDataFrame(found, ", ".join(f"{c} string" for c in columns))
+    common, alone = tuple("abcdefghij"), tuple("ABCDEFGHIJ")
+    nearly = alone[:9] + ("j",)
+    a, b = rows(common, alone, alone, nearly, (None,) * 10), rows(common, tuple("0123456789"))
+    assert rows_of(compare(a, b).unshared_value_rows()) == sorted([alone, alone, (None,) * 10], key=repr)
+    with_null = common[:9] + (None,)
+    assert rows_of(compare(a.union(rows(with_null)), b.union(rows(with_null))).unshared_value_rows()) == [alone, alone]
+    assert rows_of(compare(a, a).unshared_value_rows()) == []
