@@ -74,15 +74,20 @@ def _own_common(rows: DataFrame, row_id: str, common: DataFrame) -> DataFrame:
 
 def _sets_of(cells: Column) -> Column:
     """All sets of the given codes, each as one text."""
-    return F.aggregate(F.array_sort(cells), F.array(F.lit("")),
+    return F.aggregate(cells, F.array(F.lit("")),
                        lambda sets, cell: F.concat(sets, F.transform(sets, lambda s: F.concat(s, cell))))
 
 
-def _with_sets(rows: DataFrame, row_id: str, limit: int, *more: str) -> DataFrame:
-    """A row per row and set of its cells that more than ``limit`` right rows hold, with the set's size."""
-    cells = F.transform(F.filter("_common", lambda c: c["_n"] > limit), lambda c: c["_cell"])
-    sets = rows.select("_part", row_id, *more, F.explode(_sets_of(cells)).alias("_set")).where("_set != ''")
-    return sets.select("_part", row_id, *more, F.unhex(F.md5("_set")).alias("_set"), (F.length("_set") / CODE).cast("int").alias("_size"))
+def _searched(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with ``_cells``: their cells that more than ``limit`` right rows hold, in order."""
+    return rows.withColumn("_cells", F.array_sort(F.transform(F.filter("_common", lambda c: c["_n"] > limit), lambda c: c["_cell"])))
+
+
+def _sets(rows: DataFrame, least: Column, *keep: str) -> DataFrame:
+    """A row per row and set of ``least`` or more of its ``_cells``, with the set's size."""
+    large = F.filter(_sets_of(F.col("_cells")), lambda s: F.length(s) >= F.greatest(least, F.lit(1)) * CODE)
+    sets = rows.select("_part", *keep, F.explode(large).alias("_set"))
+    return sets.select("_part", *keep, F.unhex(F.md5("_set")).alias("_set"), (F.length("_set") / CODE).cast("int").alias("_size"))
 
 
 def nearest(left: RowSet, right: RowSet, rare: int = RARE, most_common: int = MOST_COMMON, checkpoint_inputs: bool = True) -> DataFrame:
@@ -119,12 +124,18 @@ def nearest(left: RowSet, right: RowSet, rare: int = RARE, most_common: int = MO
         pairs = key(cells, "_lid").join(key(held, "_rank"), ["_part", "_cell"]).select("_lid", "_rank").distinct()
         best = materialize(_first(best.union(_closest(pairs, l, r, width))))
 
-    firsts = _with_sets(r_common, "_rank", limit).groupBy("_part", "_set").agg(F.min("_rank").alias("_rank"))
-    asked = _with_sets(with_shared(best).drop("_rank"), "_lid", limit, "_shared").where("_size >= _shared")
-    by_sets = asked.join(firsts, ["_part", "_set"]).select("_lid", (F.lit(width) - F.col("_size")).alias("distance"), "_rank")
+    # a row whose common cells are fewer than those it shares with the best row so far has found its nearest
+    open_ = materialize(_searched(with_shared(best).drop("_rank"), limit).where(F.size("_cells") >= F.greatest("_shared", F.lit(1))))
+    least = open_.agg(F.min("_shared")).first()[0]
+    if least is not None:
+        # right rows that agree in all common cells are one, the first of them
+        distinct = _searched(r_common, limit).where(F.size("_cells") >= max(least, 1)).groupBy("_part", "_cells").agg(F.min("_rank").alias("_rank"))
+        firsts = _sets(distinct, F.lit(least), "_rank").groupBy("_part", "_set").agg(F.min("_rank").alias("_rank"))
+        by_sets = _sets(open_, F.col("_shared"), "_lid").join(firsts, ["_part", "_set"])
+        best = best.union(by_sets.select("_lid", (F.lit(width) - F.col("_size")).alias("distance"), "_rank"))
     # rows that share nothing with any right row get the first of all, one row per part
     first_of_all = l.join(F.broadcast(r.groupBy("_part").agg(F.min("_rank").alias("_rank"))), "_part").select("_lid", F.lit(width).alias("distance"), "_rank")
-    found = _first(best.union(by_sets).union(first_of_all)).join(r.select("_rank", "_rid"), "_rank")
+    found = _first(best.union(first_of_all)).join(r.select("_rank", "_rid"), "_rank")
 
     pairs = side_columns(left, "left").join(found, "_lid").join(side_columns(right, "right"), "_rid")
     cells = [quoted(f"{side}_{n}") for side, rows in (("left", left), ("right", right)) for n in rows.names]
