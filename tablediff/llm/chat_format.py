@@ -38,9 +38,19 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), *[F.lit(None).alias(c) for c in ("uri", "width", "height", "seconds", "pages")]).cast(PART))
 
 
-def visit(part: Column) -> Column:
-    """What a part adds to the text: its escaped text, or its placeholder. Unknown types count as text."""
-    return F.when(part.type.isin(*ATTACHED), F.concat(F.lit("<|"), part.type, F.lit("|>"))).otherwise(escape(F.coalesce(part.text, F.lit(""))))
+def flattened(parts: Column) -> Column:
+    """The parts as one text: escaped texts and placeholders in their order. Unknown types count as text.
+
+    Neighbouring texts are escaped together, so that no control string can be put together from several.
+    """
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+
+    def visit(seen: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part.type, F.lit("|>"))
+        return (F.when(part.type.isin(*ATTACHED), state(F.concat(seen.done, escape(seen.text), placeholder), F.lit("")))
+                .otherwise(state(seen.done, F.concat(seen.text, F.coalesce(part.text, F.lit(""))))))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda seen: F.concat(seen.done, escape(seen.text)))
 
 
 def expanded_tokens(part: Column) -> Column:
@@ -62,7 +72,7 @@ def format_chats(messages: DataFrame, conv_id: str = "conv_id", turn: str = "tur
     parts = F.coalesce(column(content), F.array().cast(f"array<{PART}>"))
     rows = messages.select(
         column(conv_id).alias("conv_id"), column(turn).alias("turn"), F.coalesce(column(role), F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, visit), "").alias("text"),
+        flattened(parts).alias("text"),
         F.transform(F.filter(parts, lambda p: p.type.isin(*ATTACHED)), lambda p: F.struct(p.type.alias("type"), p.uri.alias("uri"), expanded_tokens(p).alias("tokens"))).alias("attached"))
     head = F.concat(F.lit("<|"), F.url_encode("role"), F.lit("|>"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")

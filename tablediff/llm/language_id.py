@@ -30,7 +30,16 @@ REJECTED = 0.999
 
 @cache
 def letters() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    """The 16-bit code of each character: 0 for all but letters, and itself for those up to U+FFFF.
+
+    The rare letters beyond share the codes that are left, so none is taken for a common one.
+    """
+    codes = np.arange(0x110000)
+    is_letter = np.fromiter((chr(c).isalpha() for c in codes.tolist()), bool, len(codes))
+    free = np.flatnonzero(~is_letter[1:0x10000]) + 1
+    far = np.flatnonzero(is_letter[0x10000:]) + 0x10000
+    codes[far] = free[np.arange(len(far)) % len(free)]
+    return np.where(is_letter, codes, 0)
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +48,7 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     The end of a word is predicted too."""
     lower = [t.lower() + "\n" for t in texts]
     codes = np.frombuffer("".join(lower).encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = np.where(letters()[codes], codes & 0xFFFF, 0).astype(np.int64)
+    c = letters()[codes]
     shifted = lambda k: np.concatenate([np.zeros(k, np.int64), c[:-k]])
     packed, before = c.copy(), shifted(1)
     inside = (c > 0) | (before > 0)
@@ -235,13 +244,15 @@ def identify(docs: DataFrame, model: LanguageModel | StoredModel, text: str = "t
 def identify_held_out(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Every document's language, learnt from the documents that are not held out.
 
-    ``rejected`` marks texts that need more bits per character than all but a thousandth of
-    the training texts of the language found, and so are likely in none of the languages.
+    ``rejected`` marks texts that need more bits per character than nearly all known texts of the
+    language found, and so are likely in none of the languages. The limits come from a tenth of the
+    labelled documents that the models have not learnt either.
     """
+    limiting = ~held_out("doc_id") & F.coalesce(F.floor(F.crc32(F.col("doc_id").cast("string")) / 5) % 10 == 0, F.lit(False))
     plain = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), column(lang).alias("lang"))
-    model = fit_languages(plain.where(~held_out("doc_id")))
-    found = keep_rows(identify(plain, model, keep=["doc_id", "lang"]).withColumn("held_out", held_out("doc_id")))
-    limits = (found.where("not held_out and lang = lang_pred").groupBy("lang_pred")
+    model = fit_languages(plain.where(~held_out("doc_id") & ~limiting))
+    found = keep_rows(identify(plain, model, keep=["doc_id", "lang"]).withColumns({"held_out": held_out("doc_id"), "limiting": limiting}))
+    limits = (found.where("limiting and lang = lang_pred").groupBy("lang_pred")
               .agg(F.percentile_approx("bits", REJECTED).alias("most")))
     most = {r.lang_pred: r.most for r in limits.collect()}
     usual = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])[F.col("lang_pred")] if most else F.lit(None).cast("double")

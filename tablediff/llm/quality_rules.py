@@ -18,7 +18,7 @@ from tablediff.llm.rows import map_texts
 SPACES = b" \t\n\r\x0b\x0c"
 STATISTICS = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
-    "n_capitals": "long", "n_marks": "long", "n_lines": "long", "n_pairs": "long",
+    "n_capitals": "long", "n_marks": "long", "n_lines": "long", "n_pairs": "long", "n_signs": "long", "n_content": "long",
 }
 #: Statistic, what it is a share of, the share up to which a rule votes good, and that from which it votes bad.
 RULES = [
@@ -28,11 +28,19 @@ RULES = [
     ("n_capitals", "word_chars", 0.10, 0.35),
     ("n_marks", "n_words", 0.02, 0.25),
     ("n_pairs", "n_words", 0.02, 0.15),
+    ("n_signs", "word_chars", 0.07, 0.10),
+    ("n_content", "n_words", 0.90, 0.97),
 ]
 KEPT = 0.5
-#: No rule votes bad on more than this share of good documents: a mark that many documents
-#: share is a kind of bad text, not a rule that errs often.
-MOST_ERRORS = 0.003
+#: Frequent function words of English, German, French and Spanish, which running text is full of.
+FUNCTION_WORDS = frozenset("""
+    a and are as at be for from have his in is it not of on that the they this to was with
+    auf das dem den der des die ein eine im ist mit nicht sich und von zu
+    au dans de du elle en est et il la le les pas pour que qui sur un une
+    al con del el las lo los no para por se su una y
+""".encode().split())
+#: Characters of words that are neither letters nor beyond ASCII.
+SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalpha())
 
 
 def repeated_words(words: list) -> int:
@@ -60,6 +68,7 @@ def measure(texts: list[str]) -> list[list[int]]:
         rows.append((
             len(words), len(text) - count(SPACES), count(b"#*$%&|<>"), len(lines) - len(set(lines)), repeated_words(words),
             count(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), count(b"!?"), len(lines), sum(map(bytes.__eq__, words, words[1:])),
+            count(SIGNS), len(words) - sum(map(FUNCTION_WORDS.__contains__, words)),
         ))
     return [list(c) for c in zip(*rows)] if rows else [[] for _ in STATISTICS]
 
@@ -82,14 +91,13 @@ def estimate(patterns: dict[str, int], rounds: int = 200) -> tuple[float, np.nda
     """
     v = np.array([[{"0": 0, "1": 1}.get(c, -1) for c in p] for p in patterns]).reshape(-1, len(RULES))
     n = np.array(list(patterns.values()), float)
-    prior, good = 0.8, np.tile([0.7, 1 - MOST_ERRORS], (len(RULES), 1))
+    prior, good = 0.8, np.tile([0.5, 0.95], (len(RULES), 1))
     for _ in range(rounds):
         p = posterior(v, prior, good)
         prior = ((n * p).sum() + 8) / (n.sum() + 10)
         for k, weight in enumerate((n * (1 - p), n * p)):
             said, yes = weight @ (v >= 0), weight @ (v == 1)
-            good[:, k] = (yes + (7, 10)[k]) / (said + (10, 10.01)[k])
-        good[:, 1] = np.maximum(good[:, 1], 1 - MOST_ERRORS)
+            good[:, k] = (yes + (5, 9.5)[k]) / (said + 10)
         good[:, 0] = np.minimum(good[:, 0], good[:, 1])  # a good vote never speaks for a bad document
     return prior, good
 
