@@ -19,6 +19,7 @@ from tablediff.operators.analysis import change_report_of, surplus_row_sets
 from tablediff.operators.columns import schema_report
 from tablediff.operators.tally import Comparison, compare
 from tablediff.operators.nearest import nearest
+from tablediff.sources import fs, sinks
 from tablediff.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -39,8 +40,15 @@ def by_name(spark: SparkSession, tables_dir: str) -> Comparison:
 
 
 def account_comparison_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Surplus account rows on the shared columns, mismatched types compared as text."""
-    return by_name(spark, tables_dir).diff_rows()
+    """Surplus account rows on the shared columns, mismatched types compared as text.
+
+    Reports the columns that only one table has, and the retyped and moved ones, in ``layout.json``.
+    """
+    c = by_name(spark, tables_dir)
+    path = fs.join(fs.work_folder(spark, "accounts"), "layout.json")
+    sinks.write_json(schema_report(spark, c.a, c.b), path)
+    log.info("Layout report: %s", path)
+    return c.diff_rows()
 
 
 def account_metrics_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:

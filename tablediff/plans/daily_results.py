@@ -4,7 +4,7 @@ Ledgers are often checked one business day at a time, and a date is checked agai
 rows arrive. Each check compares the two runs on that date's rows only and *upserts* its
 result: the date's earlier row is replaced, never duplicated.
 
-The results table is a folder of numbered versions (``v=00000001``, ...). An upsert reads the
+The results table is a folder of numbered versions (``v=00000001-<attempt>``, ...). An upsert reads the
 latest complete version, replaces the rows of the dates it brings, and writes the next
 version; readers always take the highest version Spark finished writing (it holds
 ``_SUCCESS``), so they never see a half-written table. Nothing is deleted.
@@ -12,6 +12,8 @@ version; readers always take the highest version Spark finished writing (it hold
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,9 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, key: str) -> str
     merged = updates if current is None else (
         current.join(updates.select(key), key, "left_anti").unionByName(updates))
     last = _versions(spark, table)
-    number = int(last[-1].split("=", 1)[1]) + 1 if last else 1
-    path = fs.join(table, f"v={number:08d}")
+    number = int(last[-1][2:10]) + 1 if last else 1
+    # a name of its own, as a stopped write may have left this version's folder behind
+    path = fs.join(table, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
     merged.write.mode("errorifexists").parquet(path)
     return path
 

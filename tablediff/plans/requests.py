@@ -76,7 +76,7 @@ def parse_requests(requests: DataFrame, argv: str = "argv") -> DataFrame:
     fmt, diff = _value(p, "out_format"), _value(p, "diff_mode")
     present = {o: _has(p, o) for o in ("input_a", "input_b", "out")}
     checks = [
-        (F.size(unknown) > 0, F.concat(F.lit("unknown option "), F.try_element_at(unknown, F.lit(1))["name"])),
+        (F.size(unknown) > 0, F.concat(F.lit("unknown option "), F.coalesce(F.try_element_at(unknown, F.lit(1))["name"], F.lit("NULL")))),
         (F.size(missing_value) > 0,
          F.concat(F.lit("option "), F.try_element_at(missing_value, F.lit(1))["name"], F.lit(" is missing its value"))),
         (F.size(F.array_distinct(options)) < F.size(options), F.lit("an option is given more than once")),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablediff.functions.cells import JSON_OPTIONS
 from tablediff.operators.columns import quoted
 from tablediff.sources import fs
 
@@ -37,8 +38,6 @@ CSV_OPTIONS = {
 # character tells it apart from NULL. Text that itself starts with NUL is written with one
 # more NUL in front, so the marker never clashes with real text.
 EMPTY_MARK = "\u0000"
-# Timestamps inside lists, structs and maps keep their microseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # Beside a lone column, so that its NULLs are no blank lines, which readers skip.
 ROW_MARK = "_row"
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}

@@ -10,7 +10,9 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from tablediff.functions.cells import display_text
 from tablediff.plans.command_line import launch
+from tablediff.plans.daily_results import read_results, upsert
 from tablediff.plans.job import read_differences, run_comparison
 from tablediff.sources import sinks
 
@@ -82,3 +84,18 @@ def test_csv_keeps_lone_nulls_and_nested_microseconds(spark, tmp_path):
     nested = spark.createDataFrame([(1, [when], (when,))], "id int, times array<timestamp>, s struct<at: timestamp>")
     sinks.write_csv_lossless(spark, nested, str(tmp_path / "nested"))
     assert sinks.read_csv_lossless(spark, str(tmp_path / "nested")).collect() == nested.collect()
+
+
+def test_a_stopped_upsert_does_not_lock_the_results(spark, tmp_path):
+    table, rows = str(tmp_path / "results"), lambda *r: spark.createDataFrame(r, "day int, n int")
+    upsert(spark, table, rows((1, 1), (2, 1)), "day")
+    stopped = upsert(spark, table, rows((2, 9)), "day")
+    os.remove(os.path.join(stopped, "_SUCCESS"))  # as if it had been stopped before its end
+    upsert(spark, table, rows((2, 2), (3, 2)), "day")
+    assert sorted(map(tuple, read_results(spark, table).collect())) == [(1, 1), (2, 2), (3, 2)]
+
+
+def test_changed_microseconds_show_in_nested_values(spark):
+    a, b = (spark.sql(f"select 1 as id, array(timestamp_ntz'2026-01-01 00:00:00.00000{k}') as t") for k in (1, 2))
+    shown = a.select(display_text(F.col("t"), a.schema["t"].dataType)).union(b.select(display_text(F.col("t"), b.schema["t"].dataType)))
+    assert shown.distinct().count() == 2

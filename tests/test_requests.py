@@ -55,3 +55,9 @@ def test_parsing_matches_python(spark, tables):
             else:
                 assert r.valid and r.error is None, r.argv
                 assert (r.input_a, r.input_b, r.out, r.out_format, r.diff_mode, list(r.exclude)) == expected
+
+
+def test_a_null_option_name_is_rejected(spark):
+    argv = ["--inputA", "a", "--inputB", "b", "-o", "c", None, "x"]
+    row = parse_requests(spark.createDataFrame([(argv,)], "argv array<string>")).first()
+    assert not row.valid and row.error == "unknown option NULL"
