@@ -28,6 +28,8 @@ NORMALIZED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"},
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-įıĴ-ňŊ-ž]+")
 SIGNS = string.punctuation
 BATCH = 4096
+#: Words kept at least; fewer than elsewhere, as other steps' memory is still held when a pipeline packs.
+REMEMBERED = 150_000
 
 
 class WordEncoder:
@@ -51,7 +53,7 @@ class WordEncoder:
             self.inner, self.last = (np.array([ids[sign[b] + end] for b in range(256)]) for end in ("", "</w>"))
             merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
             self.pairs = PairTable(*np.array([(ids[a], ids[b], k, ids[a + b]) for k, (a, b) in enumerate(merges)]).T)
-            self.memory = WordMemory(self.compute)
+            self.memory = WordMemory(self.compute, REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_words:
