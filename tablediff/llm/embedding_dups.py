@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by exact cosine similarity, compared in tiles along principal axes.
 
-Unit vectors are rotated so that the directions of most variance come first. Vectors closer than
-the threshold differ little in the first coordinate, so each label is cut into strips along it and
-only neighbouring strips meet. Inside a tile the leading coordinates are multiplied first; the
-norms of the remaining ones bound what they can add, and pairs that cannot reach the threshold are
-dropped there. The others get their exact cosine in double precision.
+Unit vectors are moved by their mean and rotated so that the directions of most variance come
+first. Vectors closer than the threshold differ little in the first coordinate, so each label is
+cut into strips along it and only neighbouring strips meet. Inside a tile the leading coordinates
+are multiplied first; the norms of the remaining ones bound what they can add, and pairs that
+cannot reach the threshold are dropped there. The others get their exact cosine in double precision.
 """
 
 from __future__ import annotations
@@ -34,33 +34,43 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def principal_axes(rows: DataFrame) -> dict[int, np.ndarray]:
-    """For each vector length the axes by falling variance of the unit vectors, from all rows."""
+def principal_axes(rows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each vector length the mean of the unit vectors and their axes by falling variance, from all rows."""
     def run(batches):
         sums: dict[int, np.ndarray] = {}
         for b in batches:
             for dim in b.column(1).unique().to_pylist():
                 u = unit(vectors(b.filter(pc.equal(b.column(1), dim)).column(0)))
+                u = np.hstack([u, np.ones((len(u), 1))])  # the last row of the products sums the vectors
                 sums[dim] = sums.get(dim, 0) + u.T @ u
         for dim, s in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([dim] * s.size, pa.int32()), pa.array(range(s.size), pa.int32()), pa.array(s.ravel())], names=["dim", "at", "s"])
 
     found = rows.select("vector", "dim").mapInArrow(run, "dim int, at int, s double").groupBy("dim", "at").agg(F.sum("s").alias("s")).toPandas()
-    return {int(d): np.linalg.eigh(g.sort_values("at")["s"].to_numpy().reshape(d, d))[1][:, ::-1] for d, g in found.groupby("dim")}
+    axes = {}
+    for dim, g in found.groupby("dim"):
+        s = g.sort_values("at")["s"].to_numpy().reshape(dim + 1, dim + 1)
+        s = s / s[-1, -1]
+        mean = s[-1, :-1]
+        axes[int(dim)] = mean, np.linalg.eigh(s[:-1, :-1] - np.outer(mean, mean))[1][:, ::-1]
+    return axes
 
 
-def close_pairs(block: pa.Table, tile: np.ndarray, axes: dict[int, np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def close_pairs(block: pa.Table, tile: np.ndarray, axes: dict[int, tuple[np.ndarray, np.ndarray]], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of a block whose cosine reaches the threshold."""
     x = vectors(block.column("vector"))
     side, ids = (block.column(c).to_numpy() for c in ("side", "vec_id"))
     u = unit(x)
-    y = u @ axes[x.shape[1]]
+    mean, turn = axes[x.shape[1]]
+    y = (u - mean) @ turn
+    # for unit vectors: cosine = 1 - (|a|^2 + |b|^2) / 2 + a.b, with a and b as seen from the mean
+    half = (y * y).sum(1) / 2
     head, rest = y[:, :LEADING], np.sqrt(np.maximum((y[:, LEADING:] ** 2).sum(1), 0))
     two = tile.min() != tile.max()
     left, right = [], []
     for k in range(0, len(u), 256):  # a few rows at a time keep the products small
         own = slice(k, k + 256)
-        alive = head[own] @ head.T + np.outer(rest[own], rest) >= threshold - 1e-9
+        alive = head[own] @ head.T + np.outer(rest[own], rest) >= threshold - 1 - 1e-9 + half[own, None] + half
         alive &= (np.arange(len(u))[own, None] < np.arange(len(u))) & (side[own, None] + side < 2) & (ids[own, None] != ids)
         if two:
             alive &= tile[own, None] != tile
@@ -93,7 +103,8 @@ def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "e
             for dim in np.unique(dims).tolist():
                 own = dims == dim
                 x = vectors(b.column(b.schema.get_field_index("vector")).filter(pa.array(own)))
-                strip[own] = np.floor(unit(x) @ axes[dim][:, 0] / width)
+                mean, turn = axes[dim]
+                strip[own] = np.floor((unit(x) - mean) @ turn[:, 0] / width)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(strip)], names=[*b.schema.names, "strip"])
 
     strips = rows.mapInArrow(run, f"vec_id long, vector array<double>, label {rows.schema['label'].dataType.simpleString()}, dim int, strip long")

@@ -111,12 +111,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``n_links`` counts the other documents whose word ``n``-grams have at least ``threshold``
     Jaccard similarity. ``class_id`` is the smallest id that links reach, the document's own if
-    it has none. Texts without words (NULL too) link with nothing. Rows that repeat an id stand
-    for copies or versions of one document, which has one row in the result; rows without an id
-    are left out.
+    it has none. Texts without words (NULL too) link with nothing. Rows that repeat an id are one
+    document with one row in the result; if their texts differ, the last in code-point order
+    counts. Rows without an id are left out.
     """
     length = prefix_length(threshold, recall, trees)
-    plain = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text")).where("doc_id is not null")
+    plain = one_text_per_id(docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text")).where("doc_id is not null"))
 
     def start():
         shingles, paths = shingler(n), forest(trees, length)
@@ -129,9 +129,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return compute
 
     signed = keep_rows(map_texts(plain, "text", {"same": "binary", "paths": "array<long>"}, start, keep=["doc_id"]))
-    copies = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies"))
+    copies = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     copies = keep_rows(copies)
-    firsts = signed.join(copies.select("same", F.col("id").alias("doc_id"), "copies"), ["same", "doc_id"]).dropDuplicates(["doc_id", "same"])
+    firsts = signed.join(copies.select("same", F.col("id").alias("doc_id"), "copies"), ["same", "doc_id"])
     in_tries = firsts.select(F.col("doc_id").alias("id"), F.explode("paths").alias("prefix"))
     nodes = in_tries.groupBy("prefix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     families = classes(in_tries.join(nodes, "prefix"), "id", "first").select(F.col("node").alias("doc_id"), F.col("class").alias("family"))
@@ -145,9 +145,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = classes(found, "id", "root").select(F.col("node").alias("id"), "class")
     return (signed.select("doc_id", "same").join(copies, "same", "left").join(links, "id", "left").join(linked, "id", "left")
-            .groupBy("doc_id").agg(
-                F.coalesce(F.min(F.coalesce("class", "id")), F.col("doc_id")).alias("class_id"),
-                F.coalesce(F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1), F.lit(0)).cast("long").alias("n_links")))
+            .select("doc_id", F.coalesce("class", "id", "doc_id").alias("class_id"),
+                    F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links")))
+
+
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with the greatest text of each id that repeats; nothing else is shuffled by text."""
+    repeated = keep_rows(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    greatest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").union(greatest)
 
 
 def with_digest(shingles: Callable[[str], np.ndarray]) -> Callable:

@@ -60,25 +60,34 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record, put back together from its header and its stored payload.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to (the page that a
-    revisit refers to), header and payload. Size and digest are those of the payload in the
-    rebuilt record.
+    revisit refers to), record (its bytes as in a WARC file) and payload. A response's payload is
+    read out of the record: what its Content-Length covers, behind the HTTP header. A revisit's
+    record ends with that header, and its payload is the one it refers to.
     """
     part = lambda name, value: F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1)
     page = lambda name: F.nullif(part(name, r"<urn:page:(-?\d*)>"), F.lit("")).cast("long")
     records = spark.read.parquet(join(folder, "records")).select(
         page("WARC-Record-ID").alias("page_id"), part("WARC-Payload-Digest", "sha256:([0-9a-f]+)").alias("digest"),
-        part("WARC-Type", "([a-z]+)").alias("record_type"), page("WARC-Refers-To").alias("refers_to"), "header")
+        part("WARC-Type", "([a-z]+)").alias("record_type"), page("WARC-Refers-To").alias("refers_to"),
+        part("Content-Length", r"(\d+)").cast("int").alias("content"), "header",
+        # both header blocks end with an empty line
+        F.octet_length(F.substring_index("header", CRLF + CRLF, 1)).alias("fields"), F.octet_length("header").alias("ahead"))
     stored = spark.read.parquet(join(folder, "payloads")).select("digest", F.col("payload").alias("stored"))
-    record = F.concat(F.encode("header", "UTF-8"), F.col("stored"))
-    rebuilt = records.join(stored, "digest").withColumn("payload", F.substring(record, F.octet_length("header") + 1, F.octet_length("stored")))
+    revisit = F.col("record_type") == "revisit"
+    rebuilt = records.join(stored, "digest").withColumn("record", F.concat(F.encode("header", "UTF-8"), F.when(revisit, F.lit(b"")).otherwise(F.col("stored"))))
+    covered = F.substring("record", F.col("ahead") + 1, F.col("content") - (F.col("ahead") - F.col("fields") - 2 * len(CRLF)))
+    rebuilt = rebuilt.withColumn("payload", F.when(revisit, F.col("stored")).otherwise(covered))
     found = F.sha2("payload", 256)
     checked = F.when(F.col("digest") == found, found).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("string"))
     return rebuilt.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), checked.alias("payload_digest"),
-                          "record_type", "refers_to", "header", "payload")
+                          "record_type", "refers_to", "record", "payload")
 
 
-def export_warc(spark: SparkSession, folder: str, out: str, compression: str = "gzip") -> None:
-    """Write the archive's records as WARC files into a new folder ``out``, one file per task."""
-    content = F.when(F.col("record_type") == "response", F.decode("payload", "UTF-8")).otherwise("")
-    (read_archive(spark, folder).select(F.concat("header", content).alias("value"))
-     .write.option("lineSep", CRLF + CRLF).option("compression", compression).text(out))
+def export_warc(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the archive's records as plain WARC files into a new folder ``out``, one file per task.
+
+    They are not compressed: readers find a record by its offset, and a compressed file would
+    need one gzip member for each record.
+    """
+    (read_archive(spark, folder).select(F.decode("record", "UTF-8").alias("value"))
+     .write.option("lineSep", CRLF + CRLF).text(out))

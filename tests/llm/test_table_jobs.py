@@ -43,6 +43,13 @@ def test_near_duplicates_equal_all_pairs(documents, monkeypatch):
     assert ngram_join.near_duplicates(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_one_document(documents):
+    text = " ".join(map(str, range(40)))
+    rows = [(5, text), (5, text + " more"), (5, text + " more"), (9, text + " other"), (7, None), (7, ""), (8, "z")]
+    got = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.near_duplicates(documents(rows)).collect()}
+    assert got == {5: (5, 1), 9: (5, 1), 7: (7, 0), 8: (8, 0)}
+
+
 def test_classes_join_long_chains(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 101), (7, 7)], "x long, y long")
     assert {r["node"]: r["class"] for r in links.classes(edges, "x", "y").collect()} == {**{k: 1 for k in range(1, 61)}, 100: 100, 101: 100}
@@ -63,6 +70,17 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert got == {**{i: (sum(i in p for p in pairs), low[i], low[i] == i) for i in range(120)}, **{r[0]: (0, r[0], True) for r in bad}}
 
 
+def test_vectors_around_a_common_mean_spread_over_many_strips(spark):
+    rng = np.random.default_rng(2)
+    x = np.full(8, 3.0) + rng.normal(size=(400, 8)) * [3, 1, 1, 1, 1, 1, 1, 1]
+    rows = spark.createDataFrame([(v.tolist(), 8) for v in x], "vector array<double>, dim int")
+    mean, turn = embedding_dups.principal_axes(rows)[8]
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    values, axes = np.linalg.eigh(np.cov(u.T))
+    assert np.allclose(mean, u.mean(0)) and np.isclose(abs(turn[:, 0] @ axes[:, -1]), 1)
+    assert len(np.unique(np.floor((u - mean) @ turn[:, 0] / 0.2))) >= 6
+
+
 def test_archive_keeps_payloads_once_and_gives_records_back(spark, tmp_path):
     long = "<p>ü" + "x" * 100
     pages = [(3, "http://a/\r\nEvil: 1", long), (1, None, long), (2, "http://b", "short"), (4, "http://c", "short"), (5, "http://d", None)]
@@ -72,11 +90,14 @@ def test_archive_keeps_payloads_once_and_gives_records_back(spark, tmp_path):
     for i, _, html in pages:
         data = (html or "").encode()
         assert (bytes(rows[i].payload), rows[i].payload_bytes, rows[i].payload_digest) == (data, len(data), hashlib.sha256(data).hexdigest())
-    assert "\r\nEvil" not in rows[3].header and spark.read.parquet(str(tmp_path / "a/payloads")).count() == 3
+        content = b"" if i == 3 else data
+        fields, http, own = bytes(rows[i].record).split(b"\r\n\r\n", 2)
+        assert own == content and f"Content-Length: {len(http) + 4 + len(content)}\r\n".encode() in fields + b"\r\n"
+    assert b"\r\nEvil" not in bytes(rows[3].record) and spark.read.parquet(str(tmp_path / "a/payloads")).count() == 3
     sizes = web_archive.read_archive(spark, str(tmp_path / "a")).select("page_id", "payload_bytes", "payload_digest")
     joined = sizes._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")
     assert "sha2(" in joined[0] and "sha2(" not in joined[1]  # measured on each record, not on each stored payload
-    web_archive.export_warc(spark, str(tmp_path / "a"), str(tmp_path / "w"), "none")
+    web_archive.export_warc(spark, str(tmp_path / "a"), str(tmp_path / "w"))
     written = b"".join(p.read_bytes() for p in (tmp_path / "w").glob("part-*"))
     assert written.count(b"WARC/1.1\r\n") == 5 and written.count(long.encode()) == 1
 
