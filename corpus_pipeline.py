@@ -15,14 +15,17 @@ from tablediff.sources.fs import join, work_folder
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts, fitted on the labelled documents among ``docs``."""
+    """Keep what the quality classifier accepts, fitted on the labelled documents among ``docs``.
+
+    A NULL text is scored as the empty text, like any other.
+    """
     score = free_name(docs, "quality_score")
     model = quality_classifier.fit_quality(docs, spark.read.parquet(join(tables_dir, "labels.parquet")))
     return quality_classifier.score_quality(docs, model, out=score).where(column(score) >= quality_classifier.ACCEPTED).select(*map(column, docs.columns))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep what the quality rules' votes accept."""
+    """Keep what the quality rules' votes accept; texts of fewer than 50 words, NULL and empty ones too, go."""
     prefix = "rules_"
     while any(c.lower().startswith(prefix) for c in docs.columns):
         prefix += "_"
@@ -43,7 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
+    """Tokenise the documents and place them in training sequences; a NULL or empty text is its end id alone."""
     return packing.pack_documents(docs, packing.tokenizer_file())
 
 
