@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablediff.functions.cells import cell_token, fingerprint
+from tablediff.functions.cells import cell_token
 from tablediff.operators.columns import quoted
 
 
@@ -115,34 +115,35 @@ def permuted_columns(run1: DataFrame, run2: DataFrame, noise: list[str]) -> Data
     Such a column (a reassigned sequence number, say) keeps its multiset of values, so the
     multiset test does not call it noise, yet rows that agree everywhere else differ in it.
     For every column ``c`` not already noise, the runs are compared once with ``c`` and once
-    without it, all in one pass: each row is unpivoted into one fingerprint of the row
-    without ``c`` per column. ``is_permuted`` holds when ``c``'s values agree as a multiset
-    and dropping ``c`` leaves fewer rows differing.
+    without it. ``is_permuted`` holds when ``c``'s values agree as a multiset and dropping
+    ``c`` leaves fewer rows differing.
+
+    Rows that both runs hold cancel out in each of these comparisons. So whole rows are counted first,
+    and only those with surplus copies are unpivoted into digests of the row without ``c`` and of ``c`` alone.
     """
     kept = [f for f in run1.schema.fields if f.name not in set(noise)]
-    names = [f.name for f in kept]
-
-    def digests(df: DataFrame, one: int, two: int) -> DataFrame:
-        cells = [F.sha2(cell_token(quoted(f.name), f.dataType), 256) for f in kept]
-        without = F.array(*[
-            F.struct(F.lit(i + 1).alias("column_position"), F.lit(n).alias("column_name"),
-                     F.sha2(F.concat_ws("", *[d for j, d in enumerate(cells) if j != i]), 256).alias("fp"))
-            for i, n in enumerate(names)
-        ] + [F.struct(F.lit(0).alias("column_position"), F.lit(None).cast("string").alias("column_name"),
-                      fingerprint([(quoted(f.name), f.dataType) for f in kept]).alias("fp"))])
-        return df.select(F.inline(without), F.lit(one).alias("_n1"), F.lit(two).alias("_n2"))
-
-    both = digests(run1, 1, 0).unionByName(digests(run2, 0, 1))
-    per = both.groupBy("column_position", "column_name", "fp").agg(F.sum("_n1").alias("_n1"), F.sum("_n2").alias("_n2"))
-    residual = per.groupBy("column_position", "column_name").agg(
-        F.sum(F.abs(F.col("_n1") - F.col("_n2"))).cast("long").alias("residual"))
-    full = residual.where(F.col("column_position") == 0).select(F.max("residual")).scalar()
-    values = column_value_surplus(run1, run2, names).select(
-        "column_name", ((F.col("surplus_1") + F.col("surplus_2")) == 0).alias("values_equal"))
-    out = (residual.where(F.col("column_position") > 0)
-           .join(values, "column_name")
-           .withColumn("residual_rows", F.coalesce(full, F.lit(0)).cast("long"))
-           .select("column_name", "column_position", "values_equal", "residual_rows",
-                   F.col("residual").alias("residual_rows_without"),
-                   (F.col("values_equal") & (F.col("residual") < F.col("residual_rows"))).alias("is_permuted")))
-    return out
+    cells = [f"_t{i}" for i in range(len(kept))]
+
+    def tokens(df: DataFrame, one: int) -> DataFrame:
+        return df.select(*[cell_token(quoted(f.name), f.dataType).alias(c) for f, c in zip(kept, cells)], F.lit(one).cast("long").alias("_weight"))
+
+    both = tokens(run1, 1).unionByName(tokens(run2, -1))
+    surplus = both.groupBy(*cells).agg(F.sum("_weight").alias("_weight")).where("_weight != 0")
+
+    def part(kind: str, position: int, of: list[str]) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(position).alias("position"), F.sha2(F.concat(F.lit(""), *of), 256).alias("fp"))
+
+    parts = [part("row", 0, cells)]
+    for i, c in enumerate(cells):
+        parts += [part("without", i + 1, cells[:i] + cells[i + 1:]), part("values", i + 1, [c])]
+    left = (surplus.select(F.inline(F.array(*parts)), "_weight").groupBy("kind", "position", "fp").agg(F.sum("_weight").alias("_weight"))
+            .groupBy("kind", "position").agg(F.sum(F.abs("_weight")).alias("left")))
+    count = lambda kind, position: F.coalesce(F.sum(F.when((F.col("kind") == kind) & (F.col("position") == position), F.col("left"))), F.lit(0)).cast("long")
+    columns = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("column_position"), (count("values", i + 1) == 0).alias("values_equal"),
+                 count("row", 0).alias("residual_rows"), count("without", i + 1).alias("residual_rows_without"))
+        for i, f in enumerate(kept)
+    ]) if kept else F.array().cast("array<struct<column_name:string,column_position:int,values_equal:boolean,residual_rows:bigint,residual_rows_without:bigint>>")
+    any_row = run1.select(F.lit(1)).union(run2.select(F.lit(1))).limit(1)  # two empty runs have no columns to report
+    return left.agg(columns.alias("columns")).join(any_row, how="cross").select(F.inline("columns")).withColumn(
+        "is_permuted", F.col("values_equal") & (F.col("residual_rows_without") < F.col("residual_rows")))

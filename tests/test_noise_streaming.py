@@ -51,6 +51,18 @@ def test_permuted_columns(spark):
     assert got == {"seq": True, "v": False, "w": False}
 
 
+def test_permuted_columns_unpivot_only_rows_that_differ(spark):
+    # made-up runs: the sequence numbers of two rows are swapped, one of them is stored twice, and most rows agree
+    same = [(i, "s", None) for i in range(10, 30)] * 2
+    r1 = spark.createDataFrame(same + [(1, "a", "x"), (1, "a", "x"), (2, "b", None), (2, "b", None)], "seq int, v string, w string")
+    r2 = spark.createDataFrame(same + [(2, "a", "x"), (1, "a", "x"), (1, "b", None), (2, "b", None)], "seq int, v string, w string")
+    found = noise.permuted_columns(r1, r2, [])
+    got = {r.column_name: (r.values_equal, r.residual_rows, r.residual_rows_without, r.is_permuted) for r in found.collect()}
+    assert got == {"seq": (True, 4, 0, True), "v": (True, 4, 4, False), "w": (True, 4, 4, False)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.rindex("Generate")  # whole rows are counted below the unpivoting
+
+
 def test_streaming_tally_resumes_and_equals_batch(spark, tmp_path):
     a_dir, b_dir = str(tmp_path / "a"), str(tmp_path / "b")
     a_rows = [(i % 7, f"v{i % 5}") for i in range(40)]
