@@ -1,11 +1,12 @@
 """Byte-level BPE by replaying the merges over all words of a batch at once.
 
 A text falls into matches of a split pattern, and equal matches get equal tokens. So a task
-gathers the distinct matches it has not met before, lays their bytes end to end and keeps an
-inverted index from each mergeable pair to the positions where it stands. Merges are applied
-in rank order, each at all its positions, and only the two neighbours of a merged pair get
-new index entries. The tokens are those of encoding each match on its own: the lowest rank
-first, the leftmost on ties.
+gathers the distinct matches it has not met before, lays their bytes end to end and merges
+them in vectorised rounds. A round passes over every unfinished word, so the few very long
+matches go another way: an inverted index leads from each mergeable pair to the positions
+where it stands, merges are applied in rank order, each at all its positions, and only the two
+neighbours of a merged pair get new index entries. Either way the tokens are those of encoding
+each match on its own: the lowest rank first, the leftmost on ties.
 """
 
 from __future__ import annotations
@@ -19,15 +20,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from tablediff.llm.merge_rounds import PairTable, merge_words
 from tablediff.llm.rows import map_texts
 from tablediff.llm.word_memory import WordMemory, read_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that must be split as a whole: runs of three, or of two at the end.
 RUNS = re.compile(r"\s\s(?:\s|$)|\s$")
+#: Bytes of the longest words that are merged in rounds.
+SHORT = 256
 
 
 class MergeReplay:
@@ -44,11 +49,28 @@ class MergeReplay:
             for token, rank in ranks.items() for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
+        pairs, merged = (np.fromiter(x, np.int64, len(self.merges)) for x in (self.merges, self.merges.values()))
+        self.pairs = PairTable(pairs >> 32, pairs & 0xFFFFFFFF, merged, merged)
         get, ids = self.merges.get, self.bytes.tolist()
         self.first = np.array([[get(a << 32 | b, -1) for b in ids] for a in ids])
 
+    def packed(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word as 32-bit integers, end to end."""
+        short, long = [w for w in words if len(w) <= SHORT], [w for w in words if len(w) > SHORT]
+        made = self.in_rounds(short) if short else []
+        if not long:
+            return made
+        made, others = iter(made), iter(self.encode(long))
+        return [next(made) if len(w) <= SHORT else np.array(next(others), np.int32).tobytes() for w in words]
+
+    def in_rounds(self, words: list[bytes]) -> list[bytes]:
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ids, counts = merge_words(self.bytes[np.frombuffer(b"".join(words), np.uint8)], lengths, self.pairs)
+        data, stops = ids.astype(np.int32).tobytes(), (4 * np.cumsum(counts)).tolist()
+        return [data[a:b] for a, b in zip([0, *stops], stops)]
+
     def encode(self, words: list[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
+        """The token ids of each word, by the inverted index."""
         raw = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words])
         size = len(raw)
@@ -105,11 +127,11 @@ class MergeReplay:
 
 
 class TextEncoder:
-    """Encodes whole texts, remembering the tokens of the words met so far; ``show`` makes what is kept of a word's ids."""
+    """Encodes whole texts, remembering the tokens of the words met so far."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, show=lambda ids: ids):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.replay, self.split = MergeReplay(ranks), regex.compile(pattern).findall
-        self.usual, self.show = pattern == PATTERN, show
+        self.usual = pattern == PATTERN
         self.memory = WordMemory(self.learn)
 
     def pieces(self, text: str) -> list[str]:
@@ -129,17 +151,18 @@ class TextEncoder:
                 return [chunk[:-1], chunk[-1]]
         return self.split(chunk)
 
-    def learn(self, chunks: list[str]) -> list:
+    def learn(self, chunks: list[str]) -> list[bytes]:
         matches = list(map(self.matches, chunks))
         words = list(set(chain.from_iterable(matches)))
-        ids = dict(zip(words, self.replay.encode([w.encode() for w in words]))) if words else {}
-        return [self.show(ids[m[0]] if len(m) == 1 else [i for w in m for i in ids[w]]) for m in matches]
+        ids = dict(zip(words, self.replay.packed([w.encode() for w in words])))
+        return [ids[m[0]] if len(m) == 1 else b"".join(map(ids.__getitem__, m)) for m in matches]
 
-    def encode(self, texts: list[str]) -> list[list]:
-        """What ``show`` makes of the ids of each part of each text."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts, end to end, and where each text's begin; the last place is their end."""
         pieces = [self.pieces(t) for t in texts]
         known = self.memory.values(set().union(*pieces)).__getitem__
-        return [list(map(known, p)) for p in pieces]
+        made = [b"".join(map(known, p)) for p in pieces]
+        return np.frombuffer(b"".join(made), np.int32), np.cumsum([0, *map(len, made)]) // 4
 
 
 def ranks_of(lines: bytes) -> dict[bytes, int]:
@@ -148,18 +171,17 @@ def ranks_of(lines: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=1)
-def id_encoder(lines: bytes, pattern: str) -> TextEncoder:
+def encoder_of(lines: bytes, pattern: str = PATTERN) -> TextEncoder:
     """The encoder of this Python worker, which later tasks go on using."""
     return TextEncoder(ranks_of(lines), pattern)
 
 
-@lru_cache(maxsize=1)
-def digest_encoder(lines: bytes) -> TextEncoder:
-    """An encoder that keeps each word's ids as text and the bytes decoded from them."""
-    encoder = TextEncoder(ranks_of(lines))
-    tokens = encoder.replay.tokens
-    encoder.show = lambda ids: (" ".join(map(str, ids)), b"".join(map(tokens.__getitem__, ids)))
-    return encoder
+def digests(shown: pa.LargeBinaryArray, ids: np.ndarray, starts: np.ndarray, tail: int = 0) -> list[str]:
+    """SHA-256 of each text's ids, each written as ``shown`` has it, without the last ``tail`` bytes."""
+    parts = shown.take(pa.array(ids))
+    data = memoryview(parts.buffers()[2] or b"")
+    at = np.cumsum(np.append(0, pc.binary_length(parts)))[starts].tolist()
+    return [hashlib.sha256(data[a:max(a, b - tail)]).hexdigest() for a, b in zip(at, at[1:])]
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
@@ -170,8 +192,13 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str
     lines = read_bytes(ranks_path)
 
     def start():
-        encoder = id_encoder(lines, pattern)
-        return lambda texts: [[list(chain.from_iterable(parts)) for parts in encoder.encode(texts)]]
+        encoder = encoder_of(lines, pattern)
+
+        def compute(texts):
+            ids, starts = encoder.encode(texts)
+            return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))]
+
+        return compute
 
     return map_texts(docs, text, {out: "array<int>"}, start)
 
@@ -198,17 +225,13 @@ def token_digests(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
     lines = read_bytes(ranks_path)
 
     def start():
-        encoder = digest_encoder(lines)
+        encoder = encoder_of(lines)
+        tokens = pa.array(encoder.replay.tokens, pa.large_binary())
+        numbers = pa.array([b"%d " % i for i in range(len(tokens))], pa.large_binary())
 
         def compute(texts):
-            n, sums, decoded = [], [], []
-            for parts in encoder.encode(texts):
-                ids, raw = zip(*parts) if parts else ((), ())
-                shown = " ".join(filter(None, ids))
-                n.append(shown.count(" ") + 1 if shown else 0)
-                sums.append(hashlib.sha256(shown.encode()).hexdigest())
-                decoded.append(hashlib.sha256(b"".join(raw)).hexdigest())
-            return n, sums, decoded
+            ids, starts = encoder.encode(texts)
+            return np.diff(starts), digests(numbers, ids, starts, tail=1), digests(tokens, ids, starts)
 
         return compute
 
