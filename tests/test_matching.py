@@ -149,6 +149,25 @@ def test_bounded_pairs_equal_all_close_pairs(spark):
     assert ls.types == [T.IntegerType()] * 4
 
 
+def test_all_pairs_run_in_few_tasks(spark):
+    names = ["n"]
+    types = [spark.range(1).schema["id"].dataType]
+
+    def row_set(first):
+        rows = spark.range(first, first + 200, 1, 100).selectExpr("id AS n", "CAST(id AS string) AS _id")
+        return matching.RowSet(rows, names, types)
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        pairs = matching.all_pairs(row_set(0), row_set(100))
+        assert pairs.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism * 100
+        assert pairs.count() == 200 * 200 and pairs.where("distance = 0").count() == 100
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_candidates_grow_in_line_with_the_tables(spark):
     from pyspark.sql import functions as F
 
